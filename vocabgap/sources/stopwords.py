@@ -92,6 +92,14 @@ class Stopwords:
             return df.where(~self.is_stop(F.col(word_col)))
         return df.join(self.frame, F.col(word_col) == F.col("stop"), "left_anti")
 
+    def flag(self, df: DataFrame, word_col: str = "word", flag_col: str = "is_stop") -> DataFrame:
+        """``df`` with a boolean ``flag_col``: is ``word_col`` a stopword."""
+        if self.inline:
+            return df.withColumn(flag_col, self.is_stop(F.col(word_col)))
+        marks = self.frame.select(F.col("stop").alias("_stop"), F.lit(True).alias("_hit"))
+        joined = df.join(marks, F.col(word_col) == F.col("_stop"), "left")
+        return joined.withColumn(flag_col, F.coalesce(F.col("_hit"), F.lit(False))).drop("_stop", "_hit")
+
     def keep_in_array(self, words: Column) -> Column:
         """``words`` without stopwords, order kept (only for inline lists)."""
         if self.words is None:
