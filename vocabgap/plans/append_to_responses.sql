@@ -1,5 +1,5 @@
 -- The responses table after appending the accepted records of every delivery.
-WITH p AS (SELECT batch_id, pos, record, json_valid(record) AS ok FROM answer_items),
+WITH p AS (SELECT batch_id, pos, CASE WHEN json_valid(record) THEN record ELSE 'null' END AS record, json_valid(record) AS ok FROM answer_items),
 bad AS (SELECT DISTINCT batch_id FROM p WHERE NOT ok),
 f AS (SELECT batch_id, pos, record, ok,
          CASE WHEN ok THEN json_type(record) END AS t,
