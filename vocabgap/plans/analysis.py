@@ -11,13 +11,14 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocabgap.operators.frequency import (
     by_count,
     frequency_outputs,
     paired_counts,
+    ranked_top_k,
     top_k,
     word_counts,
 )
@@ -90,30 +91,25 @@ def conversation_top_differences(spark: SparkSession, tables_dir: str, k: int =
     return top_k(comparison_of(conversation_corpora(spark, tables_dir), stops), k, by_count("diff"))
 
 
-def _ranked(df: DataFrame, section: str, value: str, k: int) -> DataFrame:
-    top = top_k(df, k, by_count(value))
-    w = Window.orderBy(F.col(value).desc(), F.col("word").asc())
-    return top.select(
-        F.lit(section).alias("section"),
-        F.row_number().over(w).cast("int").alias("rank"),
-        "word",
-        F.col(value).alias("value"),
-    )
-
-
 def top20_report(spark: SparkSession, tables_dir: str, n: int = REPORT_ROWS) -> DataFrame:
     """First ``n`` rows of the human list, the LLM list and the differences.
 
-    The three cuts read one shared aggregation (Spark reuses its exchange).
-    The window that numbers rows runs over at most ``n`` rows per section.
+    One aggregation feeds all three sections: each counted word fans out into
+    up to three (section, value) rows, and a per-section top-``n`` with a
+    partial group limit keeps at most ``n`` rows per section and partition
+    before the final exchange.
     """
     paired = compare_frequencies(spark, tables_dir)
-    outs = frequency_outputs(paired)
-    return (
-        _ranked(outs[HUMAN], "human", "count", n)
-        .unionByName(_ranked(outs[LLM], "llm", "count", n))
-        .unionByName(_ranked(paired, "differences", "diff", n))
+    entries = F.array(
+        F.struct(F.lit("human").alias("section"), F.col("human_count").alias("value")),
+        F.struct(F.lit("llm").alias("section"), F.col("llm_count").alias("value")),
+        F.struct(F.lit("differences").alias("section"), F.col("diff").alias("value")),
+    )
+    rows = paired.select("word", F.inline(entries)).where(
+        (F.col("section") == "differences") | (F.col("value") > 0)
     )
+    ranked = ranked_top_k(rows, ["section"], n, [F.col("value").desc(), F.col("word").asc()])
+    return ranked.select("section", "rank", "word", "value")
 
 
 FULL_ANALYSIS_OUTPUTS = (
@@ -149,7 +145,7 @@ def run_full_analysis(
         if existing:
             raise FileExistsError(f"outputs already exist: {existing}")
     checkpoint_root(spark)
-    paired =compare_frequencies(spark, tables_dir).checkpoint(eager=True)
+    paired = compare_frequencies(spark, tables_dir).checkpoint(eager=True)
     outs = frequency_outputs(paired)
     plans = {
         "human_wordcount": (outs[HUMAN], by_count()),

@@ -17,7 +17,7 @@ from vocabgap.operators.tokens import HUMAN, LLM, answers, kept_tokens, text_row
 from vocabgap.plans.analysis import TOP_DIFFERENCES
 from vocabgap.plans.common import one_corpus, stopwords
 from vocabgap.session import work_path
-from vocabgap.sources.tables import read_table, responses
+from vocabgap.sources.tables import read_table, responses, spread
 from vocabgap.sources.text_files import parse_count_lines, write_corpora, write_tsv
 from vocabgap.sources.versioned import read_latest, write_next
 
@@ -73,7 +73,7 @@ def export_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _corpus_file_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = read_table(spark, tables_dir, "corpus_lines")
+    lines = spread(read_table(spark, tables_dir, "corpus_lines").select("corpus", "line"))
     return text_rows(lines, "corpus", first_field("line"))
 
 

@@ -55,24 +55,42 @@ def fallback_stopwords(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(w,) for w in FALLBACK_STOPWORDS], "stop string")
 
 
-def load_stopwords(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> "Stopwords":
-    """Stopword list ``list_name`` from the ``stopword_entries`` table of ``tables_dir``."""
-    return Stopwords(stopword_list(spark, read_table(spark, tables_dir, "stopword_entries"), list_name))
+def load_stopwords(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST,
+                   inline_limit: int = INLINE_LIMIT) -> "Stopwords":
+    """Stopword list ``list_name`` from the ``stopword_entries`` table of ``tables_dir``.
+
+    One bounded read decides everything: at most ``inline_limit + 1`` distinct
+    entries are fetched; none means the list is missing (warn, use the
+    fallback), more than the limit means the list is applied by a join.
+    """
+    entries = read_table(spark, tables_dir, "stopword_entries")
+    chosen = entries.where(F.col("list_name") == F.lit(list_name)).select(F.col("word").alias("stop")).distinct()
+    bounded = [r["stop"] for r in chosen.limit(inline_limit + 1).collect()]
+    if not bounded:
+        msg = f"stopword list {list_name!r} is missing; using the {len(FALLBACK_STOPWORDS)}-word fallback"
+        warnings.warn(msg, StopwordListMissing, stacklevel=2)
+        log.warning(msg)
+        return Stopwords.of(spark, FALLBACK_STOPWORDS)
+    if len(bounded) > inline_limit:
+        return Stopwords(chosen, inline_limit)
+    return Stopwords(chosen, inline_limit, words=bounded)
 
 
 class Stopwords:
     """A stopword list with a size-checked filtering strategy."""
 
-    def __init__(self, stops: DataFrame, inline_limit: int = INLINE_LIMIT):
+    def __init__(self, stops: DataFrame, inline_limit: int = INLINE_LIMIT, words: list[str] | None = None):
         self.frame = stops
-        bounded = stops.limit(inline_limit + 1).collect()
         self.words: list[str] | None = None
-        if len(bounded) <= inline_limit:
-            self.words = sorted({r["stop"] for r in bounded if r["stop"] is not None})
+        if words is None:
+            bounded = [r["stop"] for r in stops.limit(inline_limit + 1).collect()]
+            words = bounded if len(bounded) <= inline_limit else None
+        if words is not None:
+            self.words = sorted({w for w in words if w is not None})
 
     @classmethod
     def of(cls, spark: SparkSession, words: list[str]) -> "Stopwords":
-        return cls(spark.createDataFrame([(w,) for w in words], "stop string"))
+        return cls(spark.createDataFrame([(w,) for w in words], "stop string"), words=list(words))
 
     @property
     def inline(self) -> bool:

@@ -103,3 +103,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The loaded responses table: one row per record, in load order."""
     return read_table(spark, tables_dir, "qa_responses")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    Tokenising is CPU-bound, and a table stored as a few large row groups
+    scans as a few tasks. When the scan has fewer splits than the cluster has
+    cores, rows are dealt round-robin to that many partitions first; a large
+    table already scans as many splits and passes through unchanged, so this
+    adds no exchange at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
