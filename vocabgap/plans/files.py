@@ -34,19 +34,15 @@ def cleaned_corpora(resp: DataFrame) -> DataFrame:
 def run_export_corpora(spark: SparkSession, tables_dir: str, out_dir: str, mode: str = "overwrite") -> dict[str, int]:
     """Write both corpora as text (one answer per line) and return answers per corpus.
 
-    The counts are gathered with ``observe`` during the write itself, so the
-    table is scanned once.
+    The report counts the written folders back (two small aggregates over text
+    the job just wrote) rather than attaching observed metrics to the write,
+    which would tie the session's observation state to later jobs.
     """
-    from pyspark.sql import Observation
-
-    obs = Observation("export")
-    df = cleaned_corpora(responses(spark, tables_dir)).observe(
-        obs,
-        F.count_if(F.col("corpus") == HUMAN).alias(HUMAN),
-        F.count_if(F.col("corpus") == LLM).alias(LLM),
-    )
-    write_corpora(df, out_dir, mode=mode)
-    counts = {k: int(v) for k, v in obs.get.items()}
+    write_corpora(cleaned_corpora(responses(spark, tables_dir)), out_dir, mode=mode)
+    written = spark.read.option("lineSep", "\n").text(out_dir)
+    counts = {HUMAN: 0, LLM: 0}
+    for r in written.groupBy("corpus").agg(F.count(F.lit(1)).alias("n")).collect():
+        counts[str(r["corpus"])] = int(r["n"])
     log.info("exported answers per corpus: %s", counts)
     return counts
 
