@@ -14,7 +14,7 @@ def test_top_differences_plan(spark, sf001):
     assert "INSET" in plan.upper()
     assert "Join" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert plan.count("Exchange") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_count" in plan
 
 

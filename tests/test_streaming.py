@@ -3,6 +3,7 @@
 import datetime
 import json
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,10 +91,14 @@ def test_event_time_windows_drop_late_records(spark, scratch, landing):
     items_dir, batches_dir, _ = landing
     day = 86400
     recs = [record("q1", "cat", None, ts=1700000000), record("q2", "cat", None, ts=1700000000 + 5 * day)]
-    late = [record("q3", "late", None, ts=1700000000 - 30 * day), record("q4", "dog", None, ts=1700000000 + 9 * day)]
-    for b, rs in ((1, recs), (2, late)):
+    later = [record("q4", "dog", None, ts=1700000000 + 9 * day)]
+    late = [record("q3", "late", None, ts=1700000000 - 30 * day)]
+    # Spark drops rows older than the previous micro-batch's watermark, so the
+    # late record comes in the third delivery.
+    for b, rs in ((1, recs), (2, later), (3, late)):
         spark.createDataFrame([(b, i, r) for i, r in enumerate(rs)], SCHEMAS["answer_items"]).coalesce(1).write.mode("append").parquet(items_dir)
         spark.createDataFrame([(b, f"f{b}", datetime.datetime(2024, 1, b))], SCHEMAS["answer_batches"]).coalesce(1).write.mode("append").parquet(batches_dir)
+        time.sleep(1.1)  # distinct file times keep delivery order
     got = run_event_time_counts(spark, items_dir, batches_dir, os.path.join(scratch, "w"), Stopwords.of(spark, []))
     words = sorted(r.word for r in got.collect())
     assert "late" not in words
