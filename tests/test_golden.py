@@ -97,3 +97,43 @@ def test_recorded_counts_compare(spark):
     m = spark.createDataFrame([(w, b) for w, _, b in rows], "word string, count bigint")
     got = [(r.word, r.diff) for r in compare_counts(h, m).orderBy(*by_count("diff")).collect()]
     assert got == [("n", 3606), ("one", 1691), ("like", 1426), ("get", 1417), ("provide", 689), ("several", 687), ("http", 667)]
+
+
+def test_load_from_envelope_file(spark, scratch):
+    from vocabgap.sources.json_files import read_envelopes
+
+    folder = os.path.join(scratch, "inbox")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "responses.json"), "w", encoding="utf-8") as fh:
+        json.dump({"responses": RECORDS}, fh, ensure_ascii=False)
+    with open(os.path.join(folder, "broken.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"responses": [{"question_id": "x"')  # made-up truncated delivery
+    items = read_envelopes(spark, folder)
+    assert items.count() == 5
+    table = ingest.ResponsesTable(spark, [], os.path.join(scratch, "table"))
+    report = ingest.run_ingest_files(spark, folder, table)
+    assert (report["read"], report["accepted"], report["rejected"]) == (5, 4, 1)
+    assert report["by_source"] == {"a": 2, "b": 1, None: 1}
+    assert [p.rsplit("/", 1)[-1] for p in report["unreadable_files"]] == ["broken.json"]
+    assert sorted(r.question_id for r in table.read().collect()) == ["2", "q1", "q1", "q3"]
+
+
+def test_load_from_json_lines(spark, scratch):
+    folder = os.path.join(scratch, "lines")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part.jsonl"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(json.dumps(r) for r in RECORDS) + "\n")
+    table = ingest.ResponsesTable(spark, [], os.path.join(scratch, "table"))
+    report = ingest.run_ingest_files(spark, folder, table, json_lines=True)
+    assert (report["read"], report["accepted"]) == (5, 4)
+
+
+def test_stopword_file(spark, scratch):
+    from vocabgap.sources.stopwords import StopwordListMissing, read_stopword_file
+
+    path = os.path.join(scratch, "stop.txt")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("the\nThe\n de\nthe\n")
+    assert read_stopword_file(spark, path).words == [" de", "The", "the"]
+    with pytest.warns(StopwordListMissing):
+        assert len(read_stopword_file(spark, os.path.join(scratch, "none.txt")).words) == 11

@@ -273,3 +273,21 @@ def ingest_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     batches = read_table(spark, tables_dir, "answer_batches")
     run_ingest_resume(spark, items, batches, ledger, _base_id(spark, tables_dir))
     return ledger.accepted()
+
+
+def run_ingest_files(spark: SparkSession, path: str, table: ResponsesTable, json_lines: bool = False,
+                     rejects_path: str | None = None) -> dict[str, object]:
+    """Load delivered JSON files (envelopes, or JSON Lines) into ``table``.
+
+    Files are numbered as deliveries in path order and go through the same
+    validation, id assignment and append as ``run_ingest``. Unreadable files
+    load nothing and are reported under ``unreadable_files``.
+    """
+    from vocabgap.sources.json_files import as_items, read_envelopes, read_json_lines, unreadable_files
+
+    rows = read_json_lines(spark, path) if json_lines else read_envelopes(spark, path)
+    items, batches = as_items(rows)
+    report = run_ingest(spark, items, batches, table, rejects_path)
+    if not json_lines:
+        report["unreadable_files"] = [r.file_path for r in unreadable_files(spark, path).collect()]
+    return report

@@ -125,3 +125,19 @@ class Stopwords:
         if not self.words:
             return words
         return F.filter(words, lambda w: ~w.isin(self.words))
+
+
+def read_stopword_file(spark: SparkSession, path: str | None) -> "Stopwords":
+    """A stopword list from a text file, one entry per line, taken exactly.
+
+    A missing file (or no path) gives the eleven-word fallback with a warning.
+    """
+    from vocabgap.sources.fs import path_exists
+
+    if not path or not path_exists(spark, path):
+        msg = f"stopword file {path!r} is missing; using the {len(FALLBACK_STOPWORDS)}-word fallback"
+        warnings.warn(msg, StopwordListMissing, stacklevel=2)
+        log.warning(msg)
+        return Stopwords.of(spark, FALLBACK_STOPWORDS)
+    lines = spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("stop")).distinct()
+    return Stopwords(lines)
