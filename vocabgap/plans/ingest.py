@@ -182,33 +182,50 @@ def append_to_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 class LoadLedger:
     """Committed loads of a restartable ingest, kept in one folder.
 
-    Each commit is a Parquet folder ``commit=<name>`` holding every item of the
-    deliveries it loaded, accepted or refused (``reason`` is null when
-    accepted). Spark writes ``_SUCCESS`` last, so a commit is visible only when
-    whole: the rows and the record that their deliveries are loaded appear
-    together. A commit interrupted by a stop is ignored, and its deliveries
-    load again on restart.
+    Each commit is one Spark write to ``commit=<name>``, partitioned by
+    ``kind``: ``kind=item`` holds every item of the deliveries it loaded,
+    accepted or refused (``reason`` is null when accepted), and
+    ``kind=delivery`` one marker row per delivery. Spark writes ``_SUCCESS``
+    last, so a commit is visible only when whole: the rows and the record that
+    their deliveries are loaded appear together. An interrupted commit is
+    ignored and its deliveries load again on restart. Asking which deliveries
+    are loaded reads only the small marker partitions, never the items.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    def commits(self, exclude: str | None = None) -> list[str]:
-        names = [d for d in list_dirs(self.spark, self.root) if d.startswith("commit=") and d != exclude]
-        return [os.path.join(self.root, d) for d in sorted(names) if path_exists(self.spark, os.path.join(self.root, d, "_SUCCESS"))]
+    def _committed(self, kind: str, exclude: str | None = None) -> list[str]:
+        out = []
+        for d in sorted(list_dirs(self.spark, self.root)):
+            if not d.startswith("commit=") or d == exclude:
+                continue
+            folder = os.path.join(self.root, d)
+            if path_exists(self.spark, os.path.join(folder, "_SUCCESS")) and path_exists(self.spark, os.path.join(folder, f"kind={kind}")):
+                out.append(os.path.join(folder, f"kind={kind}"))
+        return out
 
     def read(self, exclude: str | None = None) -> DataFrame:
-        paths = self.commits(exclude)
+        paths = self._committed("item", exclude)
         if not paths:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(*paths)
 
     def loaded_batches(self, exclude: str | None = None) -> DataFrame:
-        return self.read(exclude).select("batch_id").distinct()
-
-    def write(self, rows: DataFrame, name: str, mode: str = "errorifexists") -> None:
-        rows.select(*[f.name for f in LEDGER_SCHEMA.fields]).write.mode(mode).parquet(os.path.join(self.root, name))
+        paths = self._committed("delivery", exclude)
+        if not paths:
+            return self.spark.createDataFrame([], "batch_id bigint")
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(*paths).select("batch_id").distinct()
+
+    def write(self, rows: DataFrame, deliveries: DataFrame, name: str, mode: str = "errorifexists") -> None:
+        """Commit ``rows`` (items) and the ``deliveries`` (batch_id) they complete, in one write."""
+        cols = [f.name for f in LEDGER_SCHEMA.fields]
+        items = rows.select(*cols).withColumn("kind", F.lit("item"))
+        marks = deliveries.select(
+            *[F.col("batch_id") if c == "batch_id" else F.lit(None).cast(LEDGER_SCHEMA[c].dataType).alias(c) for c in cols]
+        ).withColumn("kind", F.lit("delivery"))
+        items.unionByName(marks).write.mode(mode).partitionBy("kind").parquet(os.path.join(self.root, name))
 
     def accepted(self) -> DataFrame:
         return self.read().where(F.col("reason").isNull()).select(*LOADED_COLUMNS)
@@ -224,44 +241,38 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
-def pending_items(items: DataFrame, batches: DataFrame, ledger: LoadLedger, exclude: str | None = None) -> DataFrame:
-    """Items of first deliveries that no committed load holds yet."""
+def pending_deliveries(batches: DataFrame, ledger: LoadLedger, exclude: str | None = None) -> DataFrame:
+    """``batch_id`` of first deliveries that no committed load holds yet."""
     firsts = first_deliveries(batches).where(~F.col("redelivered")).select("batch_id")
-    todo = firsts.join(ledger.loaded_batches(exclude), "batch_id", "left_anti")
-    return items.join(todo, "batch_id", "left_semi")
+    return firsts.join(ledger.loaded_batches(exclude), "batch_id", "left_anti")
 
 
 def run_ingest_resume(spark: SparkSession, items: DataFrame, batches: DataFrame, ledger: LoadLedger, base_id,
                       batches_per_commit: int | None = None, max_commits: int | None = None) -> int:
-    """Load every first delivery not loaded yet, in commits of ``batches_per_commit`` deliveries.
+    """Load every first delivery not loaded yet, one commit per block of ``batches_per_commit`` batch ids.
 
     Re-delivered files (a smaller batch_id has the same file_path) are skipped
     whole. Ids depend only on ``base_id`` and the delivery table, so a
     restarted load assigns the same ids. ``max_commits`` stops after that many
     commits (a planned stop). Returns the number of commits written.
     """
-    todo = pending_items(items, batches, ledger)
+    todo = pending_deliveries(batches, ledger).join(items.select("batch_id").distinct(), "batch_id", "left_semi")
     offsets = batch_offsets(items, batches)
     if batches_per_commit is None:
         ranges = [None]
     else:
-        from pyspark.sql import Window
-
-        ids = todo.select("batch_id").distinct()
-        chunk = (F.row_number().over(Window.orderBy("batch_id")) - 1) / batches_per_commit
-        ranges = (
-            ids.withColumn("chunk", F.floor(chunk))
-            .groupBy("chunk").agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi"))
-            .orderBy("chunk").collect()
+        # Commit blocks of batch ids; only the block numbers reach the driver.
+        ranges = sorted(
+            r["b"] for r in todo.select(F.floor(F.col("batch_id") / batches_per_commit).alias("b")).distinct().collect()
         )
-        ranges = [(r["lo"], r["hi"]) for r in ranges]
     written = 0
-    for rng in ranges:
+    for block in ranges:
         if max_commits is not None and written >= max_commits:
             break
-        part = todo if rng is None else todo.where(F.col("batch_id").between(rng[0], rng[1]))
+        chosen = todo if block is None else todo.where(F.floor(F.col("batch_id") / batches_per_commit) == block)
+        part = items.join(chosen, "batch_id", "left_semi")
         loaded = assign_ids(validated_items(part), offsets, F.lit(base_id))
-        ledger.write(loaded, f"commit={uuid.uuid4().hex}")
+        ledger.write(loaded, chosen, f"commit={uuid.uuid4().hex}")
         written += 1
     return written
 

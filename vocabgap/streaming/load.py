@@ -35,7 +35,7 @@ from vocabgap.operators.frequency import word_counts
 from vocabgap.operators.ingest import first_deliveries
 from vocabgap.operators.tokens import answers, kept_tokens
 from vocabgap.plans.ingest import LoadLedger, validated_items
-from vocabgap.sources.fs import stream_reader
+from vocabgap.sources.fs import path_exists, stream_reader
 from vocabgap.sources.stopwords import Stopwords
 from vocabgap.sources.tables import ITEMS_SCHEMA
 
@@ -84,9 +84,15 @@ class StreamingLoad:
         checked = validated_items(part)
         ids = F.lit(self.base_id) + F.col("batch_id") * F.lit(ID_STRIDE) + F.col("pos") + F.lit(1)
         loaded = checked.withColumn("id", ids.cast("bigint"))
-        self.ledger.write(loaded, name, mode="overwrite")
+        self.ledger.write(loaded, todo, name, mode="overwrite")
 
-        committed = self.spark.read.parquet(os.path.join(self.ledger.root, name))
+        from vocabgap.plans.ingest import LEDGER_SCHEMA
+
+        item_path = os.path.join(self.ledger.root, name, "kind=item")
+        if path_exists(self.spark, item_path):
+            committed = self.spark.read.schema(LEDGER_SCHEMA).parquet(item_path)
+        else:
+            committed = self.spark.createDataFrame([], LEDGER_SCHEMA)
         per_batch = committed.groupBy("batch_id").agg(
             F.count_if(F.col("reason").isNull()).alias("accepted"),
             F.count_if(F.col("reason").isNotNull()).alias("rejected"),
