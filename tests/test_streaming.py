@@ -75,6 +75,18 @@ def test_stream_restarts_without_double_counting(spark, scratch, landing):
     assert daily == {1: (1, 0, 2, 0), 2: (1, 0, 0, 2), 3: (0, 1, 0, 0), 4: (1, 0, 1, 1)}
 
 
+def test_snapshots_keep_counts(spark, scratch, landing):
+    items_dir, batches_dir, deliver = landing
+    for b in (1, 2, 3, 4):
+        deliver(b)
+    plain = StreamingLoad(spark, items_dir, batches_dir, os.path.join(scratch, "p"), 0, Stopwords.of(spark, []), snapshot_every=0)
+    plain.run()
+    snap = StreamingLoad(spark, items_dir, batches_dir, os.path.join(scratch, "s"), 0, Stopwords.of(spark, []), snapshot_every=2)
+    snap.run()
+    assert snap._epochs("word_count_snapshots") == [1, 3]
+    assert counts(snap) == counts(plain)
+
+
 def test_replayed_micro_batch_rewrites_its_own_output(spark, scratch, landing):
     items_dir, batches_dir, deliver = landing
     stops = Stopwords.of(spark, [])

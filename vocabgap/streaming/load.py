@@ -16,7 +16,9 @@ check ignores the micro-batch's own folder so a replay reloads what it owns.
 
 Besides the ledger (``responses``), each micro-batch writes the word-count
 deltas of its accepted answers (``word_counts/epoch=e``) and one row per
-delivery it saw (``deliveries/epoch=e``). Counts are the sum of deltas.
+delivery it saw (``deliveries/epoch=e``). Every ``snapshot_every`` micro-batches
+the deltas so far are folded into a snapshot; the counts are the newest
+snapshot plus the deltas after it.
 
 Ids are ``base + batch_id * ID_STRIDE + pos + 1``: they rise with (batch_id,
 pos), never collide, and need no knowledge of earlier files. A file with
@@ -35,18 +37,21 @@ from vocabgap.operators.frequency import word_counts
 from vocabgap.operators.ingest import first_deliveries
 from vocabgap.operators.tokens import answers, kept_tokens
 from vocabgap.plans.ingest import LoadLedger, validated_items
-from vocabgap.sources.fs import path_exists, stream_reader
+from vocabgap.sources.fs import list_dirs, path_exists, stream_reader
 from vocabgap.sources.stopwords import Stopwords
 from vocabgap.sources.tables import ITEMS_SCHEMA
 
 ID_STRIDE = 1 << 24
 
+COUNTS_SCHEMA = "corpus string, word string, count bigint"
+
 
 class StreamingLoad:
     """A restartable streaming load of delivered items into ``out_root``."""
 
     def __init__(self, spark: SparkSession, items_path: str, batches_path: str, out_root: str,
-                 base_id: int, stops: Stopwords | None = None, files_per_trigger: int = 1):
+                 base_id: int, stops: Stopwords | None = None, files_per_trigger: int = 1,
+                 snapshot_every: int = 20):
         self.spark = spark
         self.items_path = items_path
         self.batches_path = batches_path
@@ -54,6 +59,7 @@ class StreamingLoad:
         self.base_id = int(base_id)
         self.stops = stops
         self.files_per_trigger = files_per_trigger
+        self.snapshot_every = snapshot_every
         self.ledger = LoadLedger(spark, os.path.join(out_root, "responses"))
 
     @property
@@ -117,6 +123,8 @@ class StreamingLoad:
             accepted = committed.where(F.col("reason").isNull())
             deltas = word_counts(kept_tokens(answers(accepted, keep=()), self.stops), by=["corpus"])
             deltas.write.mode("overwrite").parquet(os.path.join(self.out_root, "word_counts", f"epoch={epoch_id}"))
+            if self.snapshot_every and epoch_id % self.snapshot_every == self.snapshot_every - 1:
+                self.snapshot_counts(epoch_id)
 
     def run(self, available_now: bool = True):
         """Start the query; with ``available_now`` it stops once all present files are loaded."""
@@ -137,11 +145,49 @@ class StreamingLoad:
     def rejected(self) -> DataFrame:
         return self.ledger.rejected()
 
+    def _epochs(self, folder: str) -> list[int]:
+        found = []
+        for d in list_dirs(self.spark, os.path.join(self.out_root, folder)):
+            key, _, value = d.partition("=")
+            if key in ("epoch", "upto") and value.isdigit():
+                if path_exists(self.spark, os.path.join(self.out_root, folder, d, "_SUCCESS")):
+                    found.append(int(value))
+        return sorted(found)
+
+    def _counts_after(self, after: int) -> DataFrame:
+        """Sum of the snapshot at ``after`` (if any) and every later delta."""
+        paths = [os.path.join(self.out_root, "word_counts", f"epoch={e}") for e in self._epochs("word_counts") if e > after]
+        parts = [self.spark.read.schema(COUNTS_SCHEMA).parquet(p) for p in paths]
+        if after >= 0:
+            parts.append(self.spark.read.schema(COUNTS_SCHEMA).parquet(
+                os.path.join(self.out_root, "word_count_snapshots", f"upto={after}")))
+        if not parts:
+            return self.spark.createDataFrame([], COUNTS_SCHEMA)
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        return union.groupBy("corpus", "word").agg(F.sum("count").cast("bigint").alias("count"))
+
+    def snapshot_counts(self, upto: int) -> None:
+        """Fold every delta up to epoch ``upto`` into one snapshot table.
+
+        Readers then read the newest complete snapshot plus the deltas after
+        it, so reading the counts does not grow with the number of micro-batches.
+        A snapshot is rewritten whole if its epoch is replayed.
+        """
+        earlier = [e for e in self._epochs("word_count_snapshots") if e < upto]
+        base = earlier[-1] if earlier else -1
+        counts = self._counts_after(base).where(F.col("count") > 0)
+        path = os.path.join(self.out_root, "word_count_snapshots", f"upto={upto}")
+        deltas = [os.path.join(self.out_root, "word_counts", f"epoch={e}") for e in self._epochs("word_counts") if e > upto]
+        if deltas:
+            raise RuntimeError("a snapshot may only cover the newest epochs")
+        counts.write.mode("overwrite").parquet(path)
+
     def word_counts(self) -> DataFrame:
-        """Current counts: the sum of every micro-batch's deltas."""
-        path = os.path.join(self.out_root, "word_counts")
-        deltas = self.spark.read.schema("corpus string, word string, count bigint, epoch long").parquet(path)
-        return deltas.groupBy("corpus", "word").agg(F.sum("count").cast("bigint").alias("count"))
+        """Current counts: the newest snapshot plus the deltas written after it."""
+        snaps = self._epochs("word_count_snapshots")
+        return self._counts_after(snaps[-1] if snaps else -1)
 
     def deliveries(self) -> DataFrame:
         path = os.path.join(self.out_root, "deliveries")
