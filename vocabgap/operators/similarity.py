@@ -126,10 +126,12 @@ def answer_pairs(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 def connected_components(spark: SparkSession, edges: DataFrame, max_iter: int = 100) -> DataFrame:
     """``node, label``: the smallest node of each node's component.
 
-    Min-label propagation: every round, a node takes the smallest label among
-    itself and its neighbours; it stops when no label changes. Each round's
-    labels are checkpointed to the shared checkpoint folder, so lineage stays
-    short and a lost executor does not replay earlier rounds.
+    Min-label propagation with pointer jumping: every round, a node takes the
+    smallest label among itself and its neighbours, then the label of that
+    label, so labels travel along long chains in a logarithmic number of
+    rounds rather than one hop per round. It stops when no label changes.
+    Each round's labels are checkpointed to the shared checkpoint folder, so
+    lineage stays short and a lost executor does not replay earlier rounds.
     """
     checkpoint_root(spark)
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
@@ -138,7 +140,11 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_iter: int =
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
     for _ in range(max_iter):
         offers = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), F.col("label"))
-        new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        hop = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        target = hop.select(F.col("node").alias("_t"), F.col("label").alias("_tl"))
+        new = hop.join(target, hop.label == target._t, "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_tl"), F.col("label"))).alias("label")
+        )
         new = new.checkpoint(eager=True)
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
