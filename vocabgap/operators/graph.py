@@ -55,7 +55,7 @@ def weighted_pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, d
                 (F.lit(1.0) / F.col("V")).alias("s"))
         .checkpoint(eager=True)
     )
-    for _ in range(max_rounds):
+    for i in range(max_rounds):
         contrib = trans.join(ranks.select("corpus", F.col("word").alias("src"), "s"), ["corpus", "src"]).groupBy(
             "corpus", F.col("dst").alias("word")
         ).agg(F.sum(F.col("s") * F.col("p")).alias("c"))
@@ -71,8 +71,10 @@ def weighted_pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, d
             )
         )
         new = new.checkpoint(eager=True)
-        delta = new.agg(F.max(F.abs(F.col("s") - F.col("old")))).first()[0]
         ranks = new.drop("old")
-        if delta is None or delta < tol:
-            break
+        # Test for convergence every other round: one job fewer per two rounds.
+        if i % 2 == 1:
+            delta = new.agg(F.max(F.abs(F.col("s") - F.col("old")))).first()[0]
+            if delta is None or delta < tol:
+                break
     return ranks.select("corpus", "word", F.col("s").alias("score"))
