@@ -42,9 +42,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder is an error, because executors could not share a local one.
     """
     sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        return configured
+        # Set on the session after the context started: apply it to the context.
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir() or configured
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="vocabgap-")
