@@ -83,3 +83,14 @@ def test_update_word_counts_creates_new_version(spark, sf001, scratch):
     assert versions(spark, root) == [1, 2]
     merged = read_latest(spark, root)
     assert merged.count() == merged.select("word").distinct().count()
+
+
+def test_responses_catalog_table(spark, sf0001, scratch):
+    from vocabgap.sources.tables import create_responses_table, responses
+
+    table = create_responses_table(spark, "responses_test_table", os.path.join(scratch, "responses_table"))
+    assert table.count() == 0
+    create_responses_table(spark, "responses_test_table", os.path.join(scratch, "responses_table"))
+    responses(spark, sf0001).write.mode("append").saveAsTable("responses_test_table")
+    assert spark.table("responses_test_table").count() == responses(spark, sf0001).count()
+    spark.sql("DROP TABLE responses_test_table")

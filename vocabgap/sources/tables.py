@@ -121,3 +121,14 @@ def spread(df: DataFrame) -> DataFrame:
         # Sessions without RDD access (Spark Connect) keep the scan as it is.
         return df
     return df.repartition(target) if splits < target else df
+
+
+def create_responses_table(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Register the typed responses table ``name`` at ``location`` if it is absent.
+
+    The table is Parquet with the declared schema; appends then go through
+    ``DataFrame.write.mode("append").saveAsTable(name)`` or to the location.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in RESPONSES_SCHEMA.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{location}'")
+    return spark.table(name)
