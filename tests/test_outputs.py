@@ -94,3 +94,13 @@ def test_responses_catalog_table(spark, sf0001, scratch):
     responses(spark, sf0001).write.mode("append").saveAsTable("responses_test_table")
     assert spark.table("responses_test_table").count() == responses(spark, sf0001).count()
     spark.sql("DROP TABLE responses_test_table")
+
+
+def test_word_count_and_comparison_writers(spark, sf001, scratch):
+    t = analysis.run_word_counts(spark, sf001, "llm", os.path.join(scratch, "w"))
+    rows = [l.split("\t") for l in _lines(t["top"])]
+    assert len(rows) == 100 and [(-int(c), w) for w, c in rows] == sorted((-int(c), w) for w, c in rows)
+    c = analysis.run_comparison(spark, sf001, os.path.join(scratch, "c"))
+    full = [l.split("\t") for l in _lines(c["comparison"])]
+    assert len(full) == analysis.compare_frequencies(spark, sf001).count()
+    assert [(-int(r[3]), r[0]) for r in full] == sorted((-int(r[3]), r[0]) for r in full)

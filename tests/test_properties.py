@@ -1,6 +1,5 @@
 """Properties of the counts that hold for any input."""
 
-import os
 
 from pyspark.sql import functions as F
 

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from vocabgap.operators.graph import cooccurrence_edges, weighted_pagerank
-from vocabgap.operators.similarity import answer_pairs, answer_sets, connected_components, node_corpus, node_id
+from vocabgap.operators.similarity import answer_pairs, answer_sets, connected_components
 from vocabgap.operators.tokens import answers
 from vocabgap.sources.stopwords import Stopwords
 

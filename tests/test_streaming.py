@@ -6,7 +6,6 @@ import os
 import time
 
 import pytest
-from pyspark.sql import functions as F
 
 from vocabgap.sources.stopwords import Stopwords
 from vocabgap.sources.tables import SCHEMAS

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from vocabgap.functions.text import clean_answer, epoch_month, words
 

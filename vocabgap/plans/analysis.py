@@ -85,6 +85,28 @@ def llm_top100(spark: SparkSession, tables_dir: str, k: int = TOP_WORDS) -> Data
     return top_k(llm_word_counts(spark, tables_dir), k, by_count())
 
 
+def run_word_counts(spark: SparkSession, tables_dir: str, corpus: str, out_dir: str,
+                    k: int = TOP_WORDS, mode: str = "errorifexists") -> dict[str, str]:
+    """Write one corpus's full frequency table and its top ``k`` as sorted TSV."""
+    counts = corpus_word_counts(spark, tables_dir, corpus)
+    targets = {"wordcount": os.path.join(out_dir, f"{corpus}_wordcount"),
+               "top": os.path.join(out_dir, f"{corpus}_top{k}")}
+    write_tsv(counts, targets["wordcount"], order=by_count(), mode=mode)
+    write_tsv(top_k(counts, k, by_count()), targets["top"], order=by_count(), mode=mode)
+    return targets
+
+
+def run_comparison(spark: SparkSession, tables_dir: str, out_dir: str,
+                   k: int = TOP_DIFFERENCES, mode: str = "errorifexists") -> dict[str, str]:
+    """Write the comparison and its top ``k`` differences as sorted TSV."""
+    cmp = compare_frequencies(spark, tables_dir)
+    targets = {"comparison": os.path.join(out_dir, "comparison"),
+               "top_differences": os.path.join(out_dir, "top_differences")}
+    write_tsv(cmp, targets["comparison"], order=by_count("diff"), mode=mode)
+    write_tsv(top_k(cmp, k, by_count("diff")), targets["top_differences"], order=by_count("diff"), mode=mode)
+    return targets
+
+
 def conversation_top_differences(spark: SparkSession, tables_dir: str, k: int = TOP_DIFFERENCES) -> DataFrame:
     """Top differences between user and assistant turns, with the fallback stopwords."""
     stops = Stopwords.of(spark, FALLBACK_STOPWORDS)

@@ -41,9 +41,18 @@ def validated_items(items: DataFrame) -> DataFrame:
     return apply_malformed_files(parse_items(items))
 
 
-def load_items(items: DataFrame, batches: DataFrame, base_id) -> DataFrame:
-    """Validated items with ids: ``batch_id, pos, id, reason, <fields>``."""
-    return assign_ids(validated_items(items), batch_offsets(items, batches), base_id)
+def load_items(items: DataFrame, batches: DataFrame, base_id, parse_once: bool = False) -> DataFrame:
+    """Validated items with ids: ``batch_id, pos, id, reason, <fields>``.
+
+    Finding malformed deliveries needs every record's parse twice in one plan
+    (per record, and aggregated per delivery). With ``parse_once`` the parsed
+    items are checkpointed first, so each record is parsed once; jobs that
+    write their result use it.
+    """
+    parsed = parse_items(items)
+    if parse_once:
+        parsed = parsed.checkpoint(eager=True)
+    return assign_ids(apply_malformed_files(parsed), batch_offsets(items, batches), base_id)
 
 
 def _base_id(spark: SparkSession, tables_dir: str):
@@ -155,7 +164,7 @@ def run_ingest(spark: SparkSession, items: DataFrame, batches: DataFrame, table:
     and the report share one parse.
     """
     table.create_if_absent()
-    loaded = load_items(items, batches, table.max_id()).checkpoint(eager=True)
+    loaded = load_items(items, batches, table.max_id(), parse_once=True).checkpoint(eager=True)
     table.append(loaded.where(F.col("reason").isNull()))
     if rejects_path:
         loaded.where(F.col("reason").isNotNull()).select("batch_id", "pos", "reason").write.parquet(rejects_path)
