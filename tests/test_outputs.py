@@ -104,3 +104,14 @@ def test_word_count_and_comparison_writers(spark, sf001, scratch):
     full = [l.split("\t") for l in _lines(c["comparison"])]
     assert len(full) == analysis.compare_frequencies(spark, sf001).count()
     assert [(-int(r[3]), r[0]) for r in full] == sorted((-int(r[3]), r[0]) for r in full)
+
+
+def test_command_line_lists_and_writes(spark, sf0001, scratch, capsys):
+    from vocabgap.__main__ import jobs, main
+
+    assert {"top_differences", "full_analysis", "ingest_stream"} <= set(jobs())
+    main(["--list"])
+    assert "top_differences" in capsys.readouterr().out
+    out = os.path.join(scratch, "cli")
+    main(["full_analysis", "--tables", sf0001, "--out", out])
+    assert sorted(os.listdir(out)) == sorted(analysis.FULL_ANALYSIS_OUTPUTS)

@@ -3,7 +3,8 @@
     python -m vocabgap JOB --tables DIR [--out PATH] [--show N] [--master URL]
 
 JOB is a job name such as ``top_differences`` or ``full_analysis``. With
-``--out`` the result is written as Parquet; otherwise its first rows are shown.
+``--out`` the result is written as Parquet (for ``full_analysis``: the six
+sorted, headerless TSV folders); otherwise its first rows are shown.
 ``python -m vocabgap --list`` prints the job names.
 """
 
@@ -48,6 +49,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.job not in registry or not args.tables:
         parser.error("give a known JOB and --tables")
     spark = build_session(args.master)
+    if args.job == "full_analysis" and args.out:
+        for name, path in analysis.run_full_analysis(spark, args.tables, args.out).items():
+            print(f"{name}\t{path}")
+        return
     df = registry[args.job](spark, args.tables)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

@@ -134,6 +134,8 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_iter: int =
     lineage stays short and a lost executor does not replay earlier rounds.
     """
     checkpoint_root(spark)
+    if edges.limit(1).count() == 0:
+        return spark.createDataFrame([], "node bigint, label bigint")
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     ).distinct().checkpoint(eager=True)

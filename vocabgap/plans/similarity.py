@@ -39,16 +39,20 @@ def near_duplicate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of near-copies: connected components of the similarity links.
 
-    Answers with identical sets link to their set's representative; distinct
-    sets link when verified similar. Components are found over these links.
+    Answers with identical sets belong together without any link search: each
+    takes its set's representative (the smallest member). Components are then
+    found over verified links between distinct sets only, so a large group of
+    identical answers is one node of that graph, not a hub with an edge per
+    copy. Each answer's group is its representative's component.
     """
     sets = _sets(spark, tables_dir)
     _, members, rep_pairs = near_pairs_of_sets(sets)
-    star = members.where(F.col("node") != F.col("rep")).select(F.col("node").alias("a"), F.col("rep").alias("b"))
-    edges = star.unionByName(rep_pairs.select("a", "b"))
-    labels = connected_components(spark, edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    grouped = labels.join(sizes, "label").where(F.col("size") >= 2)
+    rep_labels = connected_components(spark, rep_pairs.select("a", "b"))
+    labelled = members.join(rep_labels.withColumnRenamed("node", "rep"), "rep", "left").select(
+        "node", F.coalesce(F.col("label"), F.col("rep")).alias("label")
+    )
+    sizes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    grouped = labelled.join(sizes, "label").where(F.col("size") >= 2)
     return grouped.select(
         node_id(F.col("node")).alias("id"), node_corpus(F.col("node")).alias("corpus"),
         node_id(F.col("label")).alias("group_id"), node_corpus(F.col("label")).alias("group_corpus"),
