@@ -70,6 +70,8 @@ def test_stream_restarts_without_double_counting(spark, scratch, landing):
     acc = again.accepted().collect()
     assert sorted((r.batch_id, r.pos) for r in acc) == [(1, 0), (1, 1), (4, 0)]
     assert all(r.id == 100 + r.batch_id * ID_STRIDE + r.pos + 1 for r in acc)
+    existing = spark.createDataFrame([(1, "q0", "q?", "a", "b", "s", 0.5, 1)], SCHEMAS["qa_responses"])
+    assert again.responses(existing).count() == 4
     daily = {r.day.day: (r.files, r.redelivered, r.accepted, r.rejected) for r in again.daily_counts().collect()}
     assert daily == {1: (1, 0, 2, 0), 2: (1, 0, 0, 2), 3: (0, 1, 0, 0), 4: (1, 0, 1, 1)}
 

@@ -143,8 +143,16 @@ class StreamingLoad:
         return self.ledger.accepted()
 
     def rejected(self) -> DataFrame:
+        """The quarantine: refused records with their reason."""
         return self.ledger.rejected()
 
+    def responses(self, existing: DataFrame) -> DataFrame:
+        """The responses table after the stream: ``existing`` rows plus every accepted record."""
+        from vocabgap.sources.tables import RESPONSES_SCHEMA
+
+        cols = [f.name for f in RESPONSES_SCHEMA.fields]
+        return existing.select(*cols).unionByName(self.accepted().select(*cols))
+
     def _epochs(self, folder: str) -> list[int]:
         found = []
         for d in list_dirs(self.spark, os.path.join(self.out_root, folder)):
