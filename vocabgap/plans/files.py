@@ -38,7 +38,7 @@ def run_export_corpora(spark: SparkSession, tables_dir: str, out_dir: str, mode:
     the job just wrote) rather than attaching observed metrics to the write,
     which would tie the session's observation state to later jobs.
     """
-    write_corpora(cleaned_corpora(responses(spark, tables_dir)), out_dir, mode=mode)
+    write_corpora(cleaned_corpora(spread(responses(spark, tables_dir).select("human_answer", "llm_answer"))), out_dir, mode=mode)
     written = spark.read.option("lineSep", "\n").text(out_dir)
     counts = {HUMAN: 0, LLM: 0}
     for r in written.groupBy("corpus").agg(F.count(F.lit(1)).alias("n")).collect():
@@ -55,7 +55,7 @@ def export_corpora(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows at each export stage, from one scan: ``stage, count``."""
-    resp = responses(spark, tables_dir)
+    resp = spread(responses(spark, tables_dir).select("human_answer", "llm_answer"))
     h, l = F.col("human_answer"), F.col("llm_answer")
     agg = resp.agg(
         F.count(F.lit(1)).alias("responses"),

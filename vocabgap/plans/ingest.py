@@ -29,7 +29,7 @@ from vocabgap.operators.ingest import (
 )
 from vocabgap.session import work_path
 from vocabgap.sources.fs import list_dirs, path_exists
-from vocabgap.sources.tables import RESPONSES_SCHEMA, read_table, responses, table_path
+from vocabgap.sources.tables import RESPONSES_SCHEMA, read_table, responses, spread, table_path
 
 log = logging.getLogger(__name__)
 
@@ -59,8 +59,13 @@ def _base_id(spark: SparkSession, tables_dir: str):
     return responses(spark, tables_dir).select(F.coalesce(F.max("id"), F.lit(0))).scalar()
 
 
+def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered items, spread over the cluster: parsing JSON is CPU-bound."""
+    return spread(read_table(spark, tables_dir, "answer_items"))
+
+
 def _loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    items = read_table(spark, tables_dir, "answer_items")
+    items = _items(spark, tables_dir)
     batches = read_table(spark, tables_dir, "answer_batches")
     return load_items(items, batches, _base_id(spark, tables_dir))
 
@@ -72,13 +77,13 @@ def ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refused records with their reason."""
-    items = read_table(spark, tables_dir, "answer_items")
+    items = _items(spark, tables_dir)
     return validated_items(items).where(F.col("reason").isNotNull()).select("batch_id", "pos", "reason")
 
 
 def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records read, accepted and rejected, rows in the whole table, rows per source."""
-    items = read_table(spark, tables_dir, "answer_items")
+    items = _items(spark, tables_dir)
     checked = validated_items(items)
     counts = checked.agg(
         F.count(F.lit(1)).alias("read"),
@@ -106,7 +111,7 @@ def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery: records, accepted, refused, and whether it repeats an earlier file."""
-    items = read_table(spark, tables_dir, "answer_items")
+    items = _items(spark, tables_dir)
     batches = read_table(spark, tables_dir, "answer_batches")
     per = validated_items(items).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("items"),
