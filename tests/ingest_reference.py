@@ -22,7 +22,7 @@ def _text(v):
         return None
     if isinstance(v, str):
         return v
-    return json.dumps(v)
+    return json.dumps(v, default=float)
 
 
 def _score(v):
@@ -109,6 +109,16 @@ def load(items: list[tuple[int, int, str]]) -> dict[tuple[int, int], tuple[str |
     return out
 
 
+def same_text(expected, got) -> bool:
+    """Texts are equal; a non-string JSON value may be rendered in any equivalent way."""
+    if expected == got:
+        return True
+    try:
+        return json.loads(expected) == json.loads(got)
+    except (TypeError, ValueError):
+        return False
+
+
 def same_score(a, b) -> bool:
     if a is None or b is None:
         return a is b

@@ -75,3 +75,62 @@ def test_append_keeps_old_rows_and_doubles_on_second_load(spark, sf0001, scratch
     assert after.count() == before + 2 * first["accepted"]
     assert second["total"] == after.count()
     assert after.select("id").distinct().count() == after.count()
+
+
+def test_random_records_match_python_rules(spark, scratch):
+    import json
+    import random
+
+    from vocabgap.sources.tables import SCHEMAS
+
+    random.seed(11)
+    texts = ["", " ", "abc", "Más información", "x" * 51, "y" * 21, "0.5", "1,5", "n/a", " 12 ", "12x", "-3", "1.5", "NaN", "1e3"]
+
+    def value():
+        kind = random.randrange(9)
+        if kind == 0:
+            return None
+        if kind == 1:
+            return random.choice(texts)
+        if kind == 2:
+            return random.randint(-10**12, 10**12)
+        if kind == 3:
+            return random.choice([0.5, 1.5, -2.5, 1700000000.5, 1e3, 2.0])
+        if kind == 4:
+            return random.choice([True, False])
+        if kind == 5:
+            return [1, "a"]
+        if kind == 6:
+            return {"k": 1}
+        return random.choice(texts)
+
+    keys = ["question_id", "question", "human_answer", "llm_answer", "source", "score", "timestamp", "extra"]
+    items = []
+    for b in range(1, 6):
+        for pos in range(40):
+            # Made-up records: random keys and value types, some not objects.
+            roll = random.random()
+            if roll < 0.05:
+                text = random.choice(["null", "[1, 2]", "3", '"s"'])
+            else:
+                rec = {k: value() for k in keys if random.random() < 0.85}
+                text = json.dumps(rec)
+            items.append((b, pos, text))
+    items.append((5, 40, '{"question_id": "cut'))  # made-up truncated record
+    path = os.path.join(scratch, "answer_items.parquet")
+    spark.createDataFrame(items, SCHEMAS["answer_items"]).write.parquet(path)
+    df = spark.read.parquet(path)
+    expected = R.load(items)
+    rows = {(r.batch_id, r.pos): r for r in ingest.validated_items(df).collect()}
+    for key, (reason, fields) in expected.items():
+        got = rows[key]
+        record = next(t for b, p, t in items if (b, p) == key)
+        assert got.reason == reason, (key, record)
+        if reason is None:
+            for name, v in fields.items():
+                if name == "score":
+                    assert R.same_score(v, got[name]), (key, name, v, got[name])
+                elif name in ("question_id", "question", "human_answer", "llm_answer", "source"):
+                    assert R.same_text(v, got[name]), (key, name, v, got[name])
+                else:
+                    assert got[name] == v, (key, name, v, got[name], record)
