@@ -143,8 +143,13 @@ class ResponsesTable:
             self.spark.createDataFrame([], RESPONSES_SCHEMA).write.parquet(os.path.join(self.append_root, "load=init"))
 
     def read(self) -> DataFrame:
+        """The table: the base locations plus every completed load (one with ``_SUCCESS``)."""
         paths = [p for p in self.base_paths if path_exists(self.spark, p)]
-        paths += [os.path.join(self.append_root, d) for d in list_dirs(self.spark, self.append_root) if d.startswith("load=")]
+        paths += [
+            os.path.join(self.append_root, d)
+            for d in sorted(list_dirs(self.spark, self.append_root))
+            if d.startswith("load=") and path_exists(self.spark, os.path.join(self.append_root, d, "_SUCCESS"))
+        ]
         if not paths:
             return self.spark.createDataFrame([], RESPONSES_SCHEMA)
         return self.spark.read.schema(RESPONSES_SCHEMA).parquet(*paths)

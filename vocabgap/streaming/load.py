@@ -198,10 +198,12 @@ class StreamingLoad:
         return self._counts_after(snaps[-1] if snaps else -1)
 
     def deliveries(self) -> DataFrame:
-        path = os.path.join(self.out_root, "deliveries")
-        return self.spark.read.schema(
-            "batch_id bigint, day date, status string, accepted bigint, rejected bigint, epoch long"
-        ).parquet(path)
+        """One row per delivery seen, from completed micro-batches only."""
+        schema = "batch_id bigint, day date, status string, accepted bigint, rejected bigint"
+        paths = [os.path.join(self.out_root, "deliveries", f"epoch={e}") for e in self._epochs("deliveries")]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def daily_counts(self) -> DataFrame:
         """Per delivery day: files loaded, re-deliveries skipped, records accepted and refused."""
