@@ -37,7 +37,7 @@ def cooccurrence_edges(kept: DataFrame) -> DataFrame:
     return both.groupBy("corpus", "src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def _bucketed_table(spark: SparkSession, df: DataFrame, cols: list[str], buckets: int, made: list[tuple[str, str]]) -> DataFrame:
+def bucketed_table(spark: SparkSession, df: DataFrame, cols: list[str], buckets: int, made: list[tuple[str, str]]) -> DataFrame:
     """Write ``df`` as a table bucketed and sorted on ``cols`` under the checkpoint folder."""
     name = f"vocabgap_rank_{uuid.uuid4().hex[:12]}"
     path = work_path(spark, name)
@@ -61,14 +61,14 @@ def weighted_pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, d
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     made: list[tuple[str, str]] = []
     out_w = edges.groupBy("corpus", "src").agg(F.sum("w").alias("total"))
-    trans = _bucketed_table(
+    trans = bucketed_table(
         spark,
         edges.join(out_w, ["corpus", "src"]).select("corpus", "src", "dst", (F.col("w") / F.col("total")).alias("p")),
         ["corpus", "src"], buckets, made,
     )
     sizes = nodes.groupBy("corpus").agg(F.count(F.lit(1)).cast("double").alias("V"))
     linked = out_w.select("corpus", F.col("src").alias("word"), F.lit(False).alias("dangling"))
-    ranks = _bucketed_table(
+    ranks = bucketed_table(
         spark,
         nodes.join(sizes, "corpus")
         .join(linked, ["corpus", "word"], "left")
@@ -93,7 +93,7 @@ def weighted_pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, d
                     "old",
                 )
             )
-            ranks = _bucketed_table(spark, new, ["corpus", "word"], buckets, made)
+            ranks = bucketed_table(spark, new, ["corpus", "word"], buckets, made)
             # Test for convergence every other round: one job fewer per two rounds.
             if i % 2 == 1:
                 delta = ranks.agg(F.max(F.abs(F.col("s") - F.col("old")))).first()[0]

@@ -130,26 +130,46 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_iter: int =
     smallest label among itself and its neighbours, then the label of that
     label, so labels travel along long chains in a logarithmic number of
     rounds rather than one hop per round. It stops when no label changes.
-    Each round's labels are checkpointed to the shared checkpoint folder, so
-    lineage stays short and a lost executor does not replay earlier rounds.
+    The edges and each round's labels are written as tables bucketed on the
+    node under the shared checkpoint folder: the label-to-edge join reads
+    co-located buckets, lineage stays one round long, and a lost executor
+    replays one round.
     """
+    from vocabgap.operators.graph import bucketed_table
+    from vocabgap.sources.fs import delete_paths
+
     checkpoint_root(spark)
     if edges.limit(1).count() == 0:
         return spark.createDataFrame([], "node bigint, label bigint")
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    ).distinct().checkpoint(eager=True)
-    labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_iter):
-        offers = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), F.col("label"))
-        hop = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        target = hop.select(F.col("node").alias("_t"), F.col("label").alias("_tl"))
-        new = hop.join(target, hop.label == target._t, "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_tl"), F.col("label"))).alias("label")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    made: list[tuple[str, str]] = []
+    try:
+        both = bucketed_table(spark, edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+            edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
+        ).distinct(), ["src"], buckets, made)
+        labels = bucketed_table(
+            spark, both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")),
+            ["node"], buckets, made,
         )
-        new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_iter} rounds")
+        for _ in range(max_iter):
+            offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "label")
+            hop = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+            target = labels.select(F.col("node").alias("_t"), F.col("label").alias("_tl"))
+            jumped = hop.join(target, hop.label == target._t, "left").select(
+                "node", F.least(F.col("label"), F.coalesce(F.col("_tl"), F.col("label"))).alias("label")
+            )
+            previous = labels
+            labels = bucketed_table(spark, jumped, ["node"], buckets, made)
+            changed = labels.join(previous.withColumnRenamed("label", "old"), "node").where(
+                F.col("label") != F.col("old")
+            ).limit(1).count()
+            if changed == 0:
+                final_path = made[-1][1]
+                break
+        else:
+            raise RuntimeError(f"components did not settle within {max_iter} rounds")
+    finally:
+        for name, _ in made:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+    delete_paths(spark, [path for _, path in made if path != final_path])
+    return spark.read.parquet(final_path)
