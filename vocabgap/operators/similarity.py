@@ -35,14 +35,17 @@ MIN_WORDS = 5
 
 
 def node_of(id_col: Column, corpus_col: Column) -> Column:
+    """Node number of an answer: ``2 * id``, plus one for the llm answer."""
     return id_col * 2 + F.when(corpus_col == "llm", F.lit(1)).otherwise(F.lit(0))
 
 
 def node_id(node: Column) -> Column:
+    """The record id of a node number."""
     return F.floor(node / 2).cast("bigint")
 
 
 def node_corpus(node: Column) -> Column:
+    """The corpus of a node number."""
     return F.when(node % 2 == 1, F.lit("llm")).otherwise(F.lit("human"))
 
 
@@ -88,6 +91,7 @@ def candidate_pairs(buckets: DataFrame) -> DataFrame:
 
 
 def jaccard(sa: Column, sb: Column) -> Column:
+    """Jaccard similarity of two arrays of distinct words."""
     inter = F.size(F.array_intersect(sa, sb))
     return inter / (F.size(sa) + F.size(sb) - inter)
 

@@ -70,18 +70,22 @@ def corpus_word_counts(spark: SparkSession, tables_dir: str, corpus: str) -> Dat
 
 
 def human_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each non-stopword word in the human answers."""
     return corpus_word_counts(spark, tables_dir, HUMAN)
 
 
 def llm_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each non-stopword word in the LLM answers."""
     return corpus_word_counts(spark, tables_dir, LLM)
 
 
 def human_top100(spark: SparkSession, tables_dir: str, k: int = TOP_WORDS) -> DataFrame:
+    """The ``k`` most frequent non-stopword words of the human answers (count desc, word asc)."""
     return top_k(human_word_counts(spark, tables_dir), k, by_count())
 
 
 def llm_top100(spark: SparkSession, tables_dir: str, k: int = TOP_WORDS) -> DataFrame:
+    """The ``k`` most frequent non-stopword words of the LLM answers (count desc, word asc)."""
     return top_k(llm_word_counts(spark, tables_dir), k, by_count())
 
 

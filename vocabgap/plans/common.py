@@ -11,6 +11,7 @@ from vocabgap.sources.tables import read_table, responses, spread
 
 
 def stopwords(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> Stopwords:
+    """The stopword list ``list_name`` of ``tables_dir`` (the bilingual list by default)."""
     return load_stopwords(spark, tables_dir, list_name)
 
 
