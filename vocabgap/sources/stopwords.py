@@ -28,8 +28,9 @@ FALLBACK_STOPWORDS = ["a", "an", "and", "for", "in", "is", "it", "of", "that", "
 
 DEFAULT_LIST = "bilingual"
 
-# Lists up to this many distinct entries are applied as an in-memory set.
-INLINE_LIMIT = 100_000
+# Lists up to this many distinct entries are applied as an in-memory set; the
+# set travels inside the plan, so larger lists use a join instead.
+INLINE_LIMIT = 20_000
 
 
 class StopwordListMissing(UserWarning):
