@@ -37,6 +37,17 @@ def cooccurrence_edges(kept: DataFrame) -> DataFrame:
     return both.groupBy("corpus", "src", "dst").agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
+# Edges per bucket of the iteration tables; the bucket count follows the data.
+ROWS_PER_BUCKET = 2_000_000
+
+
+def bucket_count(spark: SparkSession, rows: int) -> int:
+    """Buckets for a table of ``rows`` rows: one per ``ROWS_PER_BUCKET``, at
+    most ``spark.sql.shuffle.partitions``, at least one."""
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(cap, -(-rows // ROWS_PER_BUCKET)))
+
+
 def bucketed_table(spark: SparkSession, df: DataFrame, cols: list[str], buckets: int, made: list[tuple[str, str]]) -> DataFrame:
     """Write ``df`` as a table bucketed and sorted on ``cols`` under the checkpoint folder."""
     name = f"vocabgap_rank_{uuid.uuid4().hex[:12]}"
@@ -58,7 +69,7 @@ def weighted_pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, d
     Iterates until the largest score change in a round is below ``tol``.
     """
     checkpoint_root(spark)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(spark, edges.count())
     made: list[tuple[str, str]] = []
     out_w = edges.groupBy("corpus", "src").agg(F.sum("w").alias("total"))
     trans = bucketed_table(

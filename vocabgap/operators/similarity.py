@@ -139,13 +139,14 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_iter: int =
     co-located buckets, lineage stays one round long, and a lost executor
     replays one round.
     """
-    from vocabgap.operators.graph import bucketed_table
+    from vocabgap.operators.graph import bucket_count, bucketed_table
     from vocabgap.sources.fs import delete_paths
 
     checkpoint_root(spark)
-    if edges.limit(1).count() == 0:
+    n_edges = edges.count()
+    if n_edges == 0:
         return spark.createDataFrame([], "node bigint, label bigint")
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(spark, 2 * n_edges)
     made: list[tuple[str, str]] = []
     try:
         both = bucketed_table(spark, edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
