@@ -15,7 +15,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
 # Rows that one sorted block of a running total holds on average.
-BLOCK_ROWS = 20_000
+BLOCK_ROWS = 4_000
 
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vocabgap.llm import divergence, edits, html_text, mixing, packing, quality, sharding, simhash, url_filter
+from vocabgap.llm import divergence, edits, html_text, mixing, near_dup, packing, quality, sharding, simhash, suffix_dedup, url_filter
 from vocabgap.llm.common import corpus_table, written
 
 # Which sites to use: a domain with a path prefix; the longest fitting rule decides.
@@ -23,7 +23,12 @@ SITE_RULES = [
 SOURCE_WEIGHTS = (3, 1, 2)
 
 
-def source_weight():
+def unfit() -> Column:
+    """Which labels mark documents that are not to be trained on."""
+    return (F.col("quality") == 0) | (F.col("toxic") == 1)
+
+
+def source_weight() -> Column:
     """The weight of a source by its rank."""
     return F.element_at(F.array(*[F.lit(w) for w in SOURCE_WEIGHTS]), (F.col("source_rank") % len(SOURCE_WEIGHTS) + 1).cast("int"))
 
@@ -92,7 +97,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def judged_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are fit for training: neither poor nor toxic, by text, source and language."""
     docs, labels = corpus_table(spark, tables_dir, "documents"), corpus_table(spark, tables_dir, "labels")
-    return quality.judge(docs, labels, (F.col("quality") == 0) | (F.col("toxic") == 1), ["source", "lang"])
+    return quality.judge(docs, labels, unfit(), ["source", "lang"])
 
 
 def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,3 +115,18 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return html_text.main_text(corpus_table(spark, tables_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
     )
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents grouped with their near copies; the one with the smallest id is kept."""
+    return near_dup.near_duplicates(corpus_table(spark, tables_dir, "documents"))
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 100 bytes or more that occur earlier in the corpus."""
+    docs = suffix_dedup.without_repeats(corpus_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    removed = F.reduce(F.zip_with("starts", "ends", lambda a, b: b - a), F.lit(0).cast("long"), lambda total, n: total + n)
+    return docs.select(
+        "doc_id", (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+        F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
