@@ -9,9 +9,9 @@ the threshold is missed about twice in a million. Links are confirmed on the ful
 sets, so none is false.
 
 Large groups of copies never yield all their pairs. Equal sets are joined first.
-Then every node's documents are compared with two of them, the links found are
-joined into components, and only documents of different components are compared
-further.
+Then every node's documents are compared with two of them, later with their closest
+matches, and the links found are joined into components. Only documents that are
+still in different components are compared exhaustively.
 """
 
 from __future__ import annotations
@@ -31,9 +31,16 @@ from vocabgap.llm.shingles import SIGNATURE_TOKENS
 SIMILAR_PERCENT = 75
 TREES = 12
 BRANCHES = 2
-LEAF_DOCUMENTS = 100
 DEEPEST = 12
 
+# A node is compared exhaustively once at most so many of its documents lie outside its
+# largest component; its documents then come in blocks of about the second number.
+LEAF_DOCUMENTS = 300
+BLOCK_DOCUMENTS = 1_000
+
+# Closest matches that are tried for a document before all others.
+BEST_MATCHES = 3
+
 # Signatures of sets at the threshold agree on 36 of 48 tokens on average, on fewer than 21 about once in a million.
 LEAST_AGREEMENT = 21
 
@@ -85,23 +92,38 @@ def _pivot_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _leaf_pairs(members: DataFrame) -> DataFrame:
-    """All pairs of a small node that lie in different components and whose signatures agree enough."""
+def _leaf_pairs(members: DataFrame, best: int | None = None) -> DataFrame:
+    """All pairs of a node that lie in different components and whose signatures agree enough.
+
+    With ``best``, only so many of them for each document outside the main
+    component, those that agree most, since a few links join two groups. Every such pair has a document outside the node's main component. Those are few
+    and travel as one list; all members meet them in blocks of bounded size.
+    """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
-            for docs in frame["members"]:
-                ids = np.array([d["doc"] for d in docs])
-                groups = np.array([d["component"] for d in docs])
-                tokens = np.frombuffer(b"".join(bytes(d["signature"]) for d in docs), "<u4").reshape(-1, SIGNATURE_TOKENS)
-                found = [
-                    (ids[i], other) for i in range(len(ids) - 1)
-                    for other in ids[i + 1 :][(groups[i + 1 :] != groups[i]) & _agreeing(tokens[i + 1 :], tokens[i])]
-                ]
-                yield pd.DataFrame([(min(p), max(p)) for p in found], columns=["a", "b"])
-
-    nodes = members.groupBy("node").agg(F.collect_list(F.struct("doc", "component", "signature")).alias("members"))
-    return nodes.select("members").mapInPandas(compare, "a long, b long").distinct()
+            found = []
+            for row in frame.itertuples(index=False):
+                tokens, other_tokens = (
+                    np.frombuffer(b"".join(map(bytes, s)), "<u4").reshape(-1, SIGNATURE_TOKENS) for s in (row.signature, row.signatures)
+                )
+                docs, groups = np.asarray(row.doc), np.asarray(row.component)
+                for other, group, own in zip(row.docs, row.components, other_tokens):
+                    agreement = np.where(groups != group, (tokens == own).sum(axis=1), 0)
+                    near = np.flatnonzero(agreement >= LEAST_AGREEMENT)
+                    if best is not None and len(near) > best:
+                        near = near[np.argsort(-agreement[near], kind="stable")[:best]]
+                    found += [(min(other, d), max(other, d)) for d in docs[near]]
+            yield pd.DataFrame(found, columns=["a", "b"]).drop_duplicates()
+
+    columns = ["doc", "component", "signature"]
+    outside = members.where("component != main").groupBy("node").agg(*[F.collect_list(c).alias(f"{c}s") for c in columns])
+    block = F.pmod(F.xxhash64("doc"), F.ceil(F.col("size") / BLOCK_DOCUMENTS)).alias("_block")
+    blocks = members.groupBy("node", block).agg(*[F.collect_list(c).alias(c) for c in columns])
+    return (
+        blocks.join(outside.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"))
+        .select(*columns, *[f"{c}s" for c in columns]).mapInPandas(compare, "a long, b long").distinct()
+    )
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -139,44 +161,47 @@ def _token(signature: str, position: Column) -> Column:
     return F.substring(signature, (position * 4 + 1).cast("int"), F.lit(4))
 
 
-def _shared(members: DataFrame, *keep: str) -> DataFrame:
-    """Members of nodes that hold documents of more than one component, with the node's size."""
-    sizes = members.groupBy("node").agg(
-        F.count("*").alias("size"), F.min("component").alias("_low"), F.max("component").alias("_high")
-    ).where("_low < _high").select(F.col("node").alias("_node"), "size")
-    return members.select("node", *keep).join(sizes, F.col("node") == F.col("_node")).select("node", *keep, "size")
+def _unfinished(members: DataFrame) -> DataFrame:
+    """Members of nodes with more than one component, with the node's ``size``, ``main`` component and documents ``outside`` it."""
+    parts = members.groupBy("node", "component").agg(F.count("*").alias("_n"))
+    nodes = parts.groupBy("node").agg(F.sum("_n").alias("size"), F.max(F.struct("_n", "component")).alias("_main")).select(
+        F.col("node").alias("_node"), "size", F.col("_main.component").alias("main"), (F.col("size") - F.col("_main._n")).alias("outside")
+    ).where("outside > 0")
+    columns = ["node", "doc", "component", "signature"]
+    joined = members.select(*columns).join(nodes, F.col("node") == F.col("_node"))
+    return written(joined.select(*columns, "size", "main", "outside"), "tree-nodes")
 
 
-def _remaining_pairs(members: DataFrame) -> DataFrame:
-    """Walks down the trees from their first nodes; the pairs of all small nodes."""
-    found, depth = [], 0
-    members = written(_shared(members, "doc", "component", "signature"), "tree-nodes")
+def _leaves(members: DataFrame) -> DataFrame:
+    """Walks down the trees from their first nodes to all nodes that are small, or nearly one component."""
+    members, depth = _unfinished(members), 0
+    leaves = members.where(F.col("outside") <= LEAF_DOCUMENTS)
     while True:
-        found.append(_leaf_pairs(members.where(F.col("size") <= LEAF_DOCUMENTS)))
-        large = members.where(F.col("size") > LEAF_DOCUMENTS)
+        large = members.where(F.col("outside") > LEAF_DOCUMENTS)
         if large.isEmpty():
-            break
+            return leaves
         depth += 1
         if depth > DEEPEST:
-            # Documents that no token parts: compared in blocks, each with each.
+            # Documents that no token parts are compared in blocks, each with each.
             blocks = F.ceil(F.col("size") * 2 / LEAF_DOCUMENTS)
-            own = F.pmod(F.xxhash64("doc"), blocks)
-            other = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))
-            split = large.select("*", own.alias("_own"), other.alias("_other"))
-            found.append(_leaf_pairs(split.select(
-                F.xxhash64("node", F.least("_own", "_other"), F.greatest("_own", "_other")).alias("node"), "doc", "component", "signature"
-            )))
-            break
-        branch = F.explode(F.array(*[F.lit(i) for i in range(BRANCHES)]))
+            every = F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("_other")
+            split = large.select("*", F.pmod(F.xxhash64("doc"), blocks).alias("_own"), every)
+            node = F.xxhash64("node", F.least("_own", "_other"), F.greatest("_own", "_other"))
+            return leaves.unionByName(_unfinished(split.withColumn("node", node)))
+        branch = F.explode(F.array(*[F.lit(i) for i in range(BRANCHES)])).alias("_branch")
         chosen = F.pmod(F.xxhash64("node", "_branch"), F.lit(SIGNATURE_TOKENS))
-        members = written(_shared(
-            large.select("*", branch.alias("_branch")).withColumn("node", F.xxhash64("node", "_branch", _token("signature", chosen))),
-            "doc", "component", "signature",
-        ), "tree-nodes")
-    pairs = found[0]
-    for more in found[1:]:
-        pairs = pairs.unionByName(more)
-    return pairs.distinct()
+        members = _unfinished(
+            large.select("*", branch).withColumn("node", F.xxhash64("node", "_branch", _token("signature", chosen)))
+        )
+        leaves = leaves.unionByName(members.where(F.col("outside") <= LEAF_DOCUMENTS))
+
+
+def _labelled(members: DataFrame, known: DataFrame) -> DataFrame:
+    """Members (``node``, ``doc``, ``signature``) with the component each document is known to belong to."""
+    known = known.select(F.col("node").alias("_known"), "component")
+    return members.select("node", "doc", "signature").join(known, F.col("doc") == F.col("_known"), "left").select(
+        "node", "doc", F.coalesce("component", "doc").alias("component"), "signature"
+    )
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -198,15 +223,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = written(members.join(crowded, F.col("node") == F.col("_node")).select("node", "doc"), "shared-roots")
 
     links = written(_confirmed(_pivot_pairs(members, sets), docs), "links-found")
-    known = components(links)
-    labelled = (
-        members.join(known, F.col("doc") == known["node"], "left")
-        .select(members["node"], "doc", F.coalesce("component", "doc").alias("component"))
-        .join(sets.select(F.col("doc").alias("_doc"), "signature"), F.col("doc") == F.col("_doc"))
-        .select("node", "doc", "component", "signature")
-    )
-    more = written(_confirmed(_remaining_pairs(labelled), docs), "links-found")
-    joined = components(links.unionByName(more))
+    signed = members.join(sets.select(F.col("doc").alias("_doc"), "signature"), F.col("doc") == F.col("_doc"))
+    leaves = _leaves(_labelled(signed, components(links)))
+    links = links.unionByName(written(_confirmed(_leaf_pairs(leaves, BEST_MATCHES), docs), "links-found"))
+    leaves = _unfinished(_labelled(leaves, components(links)))
+    links = links.unionByName(written(_confirmed(_leaf_pairs(leaves), docs), "links-found"))
+    joined = components(links)
     groups = (
         sets.join(joined, F.col("doc") == F.col("node"), "left")
         .where("copies > 1 or component is not null")
