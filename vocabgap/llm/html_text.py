@@ -99,7 +99,7 @@ def page_lines(source: str | None) -> Lines:
         closing, tag, attributes = found.group(1), (found.group(2) or "").lower(), found.group(3)
         if not tag:
             continue
-        if tag not in INLINE:
+        if tag not in INLINE | UNREAD:
             lines.add(pieces, place)
             pieces = []
         elif tag == "br":

@@ -23,10 +23,14 @@ from vocabgap.llm.common import shuffled_key, small_side, written
 from vocabgap.llm.text_stats import CLASSES, WORDS
 
 # Labelled documents the classifier is fitted on; more are sampled down to this number by id.
-TRAINING_DOCUMENTS = 8_000
+TRAINING_DOCUMENTS = 20_000
 FEATURES = 1 << 18
 STEPS = 150
-UNFIT_ABOVE = 0.5
+SHRINKAGE = 1.0
+
+# Least chi-square statistic of a feature with the label; 15 comes by chance once in 10,000 features.
+LEAST_ASSOCIATION = 15
+UNFIT_ABOVE = 0.3
 
 EDGE_MARKS = ".,;:!?\"'()"
 SHARE_STEPS = np.array([0.002, 0.01, 0.03, 0.08, 0.2, 0.5])
@@ -49,12 +53,17 @@ def features(text: str | None) -> np.ndarray:
 def fit(texts: list[str | None], unfit: np.ndarray) -> np.ndarray:
     """Weights of a logistic regression over ``features``, the last one the intercept.
 
-    Features seen in fewer than three of the texts get no weight.
+    Only features that go with the label beyond chance get a weight: most words say
+    nothing about fitness, and together they would drown the few that do.
     """
     rows = [features(t) for t in texts]
     columns = np.concatenate([*rows, np.zeros(0, np.int64)])
     owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    known = np.bincount(columns, minlength=FEATURES) >= 3
+    seen = np.bincount(columns, minlength=FEATURES)
+    seen_unfit = np.bincount(columns, unfit[owner], minlength=FEATURES)
+    share = unfit.mean() if len(unfit) else 0.0
+    spread = seen * share * (1 - share) * (1 - seen / max(1, len(rows)))
+    known = (seen >= 3) & ((seen_unfit - seen * share) ** 2 > LEAST_ASSOCIATION * np.maximum(spread, 1e-9))
     columns, owner = columns[known[columns]], owner[known[columns]]
     weights = np.zeros(FEATURES + 1)
     slope, spread = np.zeros_like(weights), np.zeros_like(weights)
@@ -62,7 +71,7 @@ def fit(texts: list[str | None], unfit: np.ndarray) -> np.ndarray:
         scores = weights[-1] + np.bincount(owner, weights[columns], minlength=len(rows))
         error = 1 / (1 + np.exp(-np.clip(scores, -30, 30))) - unfit
         gradient = np.append(np.bincount(columns, error[owner], minlength=FEATURES), error.sum()) / max(1, len(rows))
-        gradient[:-1] += 1e-5 * weights[:-1]
+        gradient[:-1] += SHRINKAGE / max(1, len(rows)) * weights[:-1]
         slope = 0.9 * slope + 0.1 * gradient
         spread = 0.999 * spread + 0.001 * gradient**2
         weights -= 0.05 * (slope / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
