@@ -134,3 +134,34 @@ def test_random_records_match_python_rules(spark, scratch):
                     assert R.same_text(v, got[name]), (key, name, v, got[name])
                 else:
                     assert got[name] == v, (key, name, v, got[name], record)
+
+
+def test_odd_json_and_numbers(spark):
+    """Records made up for the test: trailing text, repeated keys, number-like text and long decimals."""
+    from vocabgap.operators.ingest import parse_items
+
+    base = '"question_id": "q", "question": "?"'
+    cases = [
+        ("{%s} trailing" % base, "malformed_file", None, None),
+        ("{%s}, {}" % base, "malformed_file", None, None),
+        ("", "malformed_file", None, None),
+        ("{%s, \"score\": 1, \"score\": 2}" % base, None, 2.0, None),
+        ("{%s, \"score\": \"12d\"}" % base, "bad_score", None, None),
+        ("{%s, \"score\": \"0x1p3\"}" % base, "bad_score", None, None),
+        ("{%s, \"score\": \" 1.5e1 \"}" % base, None, 15.0, None),
+        ("{%s, \"timestamp\": 1700000000.4999999}" % base, None, None, 1700000000),
+        ("{%s, \"timestamp\": -1.5}" % base, None, None, -2),
+        ("  [1] ", "not_object", None, None),
+    ]
+    rows = spark.createDataFrame([(1, i, c[0]) for i, c in enumerate(cases)], "batch_id long, pos long, record string")
+    found = [(r["reason"], r["score"], r["timestamp"]) for r in parse_items(rows).orderBy("pos").collect()]
+    assert found == [c[1:] for c in cases]
+
+
+def test_nanosecond_times_have_no_month(spark):
+    from pyspark.sql import functions as F
+
+    from vocabgap.functions.text import epoch_month
+
+    rows = spark.createDataFrame([(1700000000123456789,), (1700000000,), (1700000000000,), (None,)], "ts long")
+    assert [r[0] for r in rows.select(epoch_month("ts")).collect()] == [None, "2023-11", "2023-11", None]

@@ -76,6 +76,36 @@ def test_stream_restarts_without_double_counting(spark, scratch, landing):
     assert daily == {1: (1, 0, 2, 0), 2: (1, 0, 0, 2), 3: (0, 1, 0, 0), 4: (1, 0, 1, 1)}
 
 
+def test_split_late_and_empty_deliveries_lose_nothing(spark, scratch, landing):
+    """A delivery in two files, one registered after its items came, one delivered again and one without records."""
+    items_dir, batches_dir, _ = landing
+    out = os.path.join(scratch, "out")
+
+    def items(batch_id, *pairs):
+        spark.createDataFrame([(batch_id, pos, r) for pos, r in pairs], SCHEMAS["answer_items"]).coalesce(1).write.mode("append").parquet(items_dir)
+
+    def register(batch_id, path):
+        day = datetime.datetime(2024, 1, batch_id, 12)
+        spark.createDataFrame([(batch_id, path, day)], SCHEMAS["answer_batches"]).coalesce(1).write.mode("append").parquet(batches_dir)
+
+    register(1, "in/a.json")
+    items(1, (0, record("q1", "cat", "dog")))
+    items(1, (1, record("q2", "bird", None)))
+    items(2, (0, record("q3", "fish", None)))
+    load = StreamingLoad(spark, items_dir, batches_dir, out, 0, Stopwords.of(spark, []))
+    load.run()
+    assert sorted((r.batch_id, r.pos) for r in load.accepted().collect()) == [(1, 0), (1, 1)]
+    register(2, "in/b.json")
+    register(3, "in/a.json")
+    register(4, "in/empty.json")
+    items(3, (0, record("q1", "cat", "dog")), (1, record("q2", "bird", None)))
+    load.run()
+    assert sorted((r.batch_id, r.pos) for r in load.accepted().collect()) == [(1, 0), (1, 1), (2, 0)]
+    assert counts(load) == {("human", "cat"): 1, ("human", "bird"): 1, ("llm", "dog"): 1, ("human", "fish"): 1}
+    daily = {r.day.day: (r.files, r.redelivered, r.accepted, r.rejected) for r in load.daily_counts().collect()}
+    assert daily == {1: (1, 0, 2, 0), 2: (1, 0, 1, 0), 3: (0, 1, 0, 0), 4: (1, 0, 0, 0)}
+
+
 def test_snapshots_keep_counts(spark, scratch, landing):
     items_dir, batches_dir, deliver = landing
     for b in (1, 2, 3, 4):

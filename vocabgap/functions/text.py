@@ -102,8 +102,10 @@ def epoch_month(ts: Column | str) -> Column:
 
     Values of 10^11 or more are milliseconds, smaller ones seconds. The month is
     computed from the day number, so it does not depend on the session time zone.
+    Values outside the years 1 to 9999, such as nanoseconds, have no month (null).
     """
     ts = _col(ts)
     seconds = F.when(ts >= F.lit(MILLIS_THRESHOLD), F.floor(ts / 1000)).otherwise(ts)
-    day = F.floor(seconds / 86400).cast("int")
-    return F.date_format(F.date_from_unix_date(day), "yyyy-MM")
+    day = F.floor(seconds / 86400)
+    known = F.when(day.between(-719162, 2932896), day).try_cast("int")
+    return F.date_format(F.date_from_unix_date(known), "yyyy-MM")

@@ -16,10 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vocabgap.operators.ingest import accept_repeated_keys, parse_whole_json
+
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
+    accept_repeated_keys(spark)
     raw = spark.read.option("wholetext", "true").text(path)
-    return raw.select(F.input_file_name().alias("file_path"), F.try_parse_json("value").alias("doc"))
+    return raw.select(F.input_file_name().alias("file_path"), parse_whole_json(F.col("value")).alias("doc"))
 
 
 def read_envelopes(spark: SparkSession, path: str) -> DataFrame:

@@ -1,29 +1,28 @@
 """Loading answer files continuously with Structured Streaming.
 
-The item stream is read with a declared schema. Each micro-batch is handled by
-``foreachBatch`` with the same batch code as the restartable load:
+A delivery's items may arrive in several files, in different micro-batches, and
+before the delivery itself is registered. So a micro-batch decides nothing about
+deliveries: it parses the items it took and keeps them all, each with its own
+verdict. Which deliveries count is decided whenever the load is read, from all
+items and the delivery table as they are then:
 
-* deliveries whose file_path already came with a smaller batch_id are skipped;
-* deliveries already committed by an earlier micro-batch are skipped;
-* every item of the remaining deliveries is validated (a delivery holding
-  invalid JSON is refused whole) and committed to the load ledger.
+* a delivery counts once it is registered;
+* a delivery whose file_path already came with a smaller batch_id is skipped;
+* a delivery holding invalid JSON is refused whole.
 
 Every output of micro-batch ``e`` is written to folders named after ``e`` in
 overwrite mode. If the query dies after writing and before its checkpoint
 records the batch, Spark replays micro-batch ``e`` with the same files and
-the replay rewrites the same folders: results are exactly once. The ledger
-check ignores the micro-batch's own folder so a replay reloads what it owns.
+the replay rewrites the same folders: results are exactly once. A micro-batch
+reads nothing that earlier ones wrote, so its cost does not grow over time.
 
-Besides the ledger (``responses``), each micro-batch writes the word-count
-deltas of its accepted answers (``word_counts/epoch=e``) and one row per
-delivery it saw (``deliveries/epoch=e``). Every ``snapshot_every`` micro-batches
-the deltas so far are folded into a snapshot; the counts are the newest
-snapshot plus the deltas after it.
+Each micro-batch also writes the word counts of its valid records, by delivery
+(``word_counts/epoch=e``), so that a delivery refused later takes its words along.
+Every ``snapshot_every`` micro-batches the counts so far are folded into a
+snapshot; the counts are the newest snapshot plus those written after it.
 
 Ids are ``base + batch_id * ID_STRIDE + pos + 1``: they rise with (batch_id,
-pos), never collide, and need no knowledge of earlier files. A file with
-``ID_STRIDE`` records or more is refused with an error rather than given
-colliding ids.
+pos), never collide, and need no knowledge of earlier files.
 """
 
 from __future__ import annotations
@@ -34,16 +33,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocabgap.operators.frequency import word_counts
-from vocabgap.operators.ingest import first_deliveries
+from vocabgap.operators.ingest import apply_malformed_files, first_deliveries, parse_items
 from vocabgap.operators.tokens import answers, kept_tokens
-from vocabgap.plans.ingest import LoadLedger, validated_items
+from vocabgap.plans.ingest import LEDGER_SCHEMA, LOADED_COLUMNS
 from vocabgap.sources.fs import list_dirs, path_exists, stream_reader
 from vocabgap.sources.stopwords import Stopwords
-from vocabgap.sources.tables import ITEMS_SCHEMA
+from vocabgap.sources.tables import BATCHES_SCHEMA, ITEMS_SCHEMA, RESPONSES_SCHEMA
 
-ID_STRIDE = 1 << 24
+# More records than one delivered file can hold.
+ID_STRIDE = 1 << 32
 
-COUNTS_SCHEMA = "corpus string, word string, count bigint"
+COUNTS_SCHEMA = "batch_id bigint, corpus string, word string, count bigint"
 
 
 class StreamingLoad:
@@ -60,68 +60,20 @@ class StreamingLoad:
         self.stops = stops
         self.files_per_trigger = files_per_trigger
         self.snapshot_every = snapshot_every
-        self.ledger = LoadLedger(spark, os.path.join(out_root, "responses"))
 
     @property
     def checkpoint(self) -> str:
         return os.path.join(self.out_root, "_checkpoint")
 
-    def _batches(self) -> DataFrame:
-        # Re-read per micro-batch so that deliveries registered since the last
-        # trigger are known.
-        from vocabgap.sources.tables import BATCHES_SCHEMA
-
-        return self.spark.read.schema(BATCHES_SCHEMA).parquet(self.batches_path)
-
     def process(self, items: DataFrame, epoch_id: int) -> None:
-        name = f"commit=epoch-{epoch_id:012d}"
-        batches = self._batches()
-        firsts = first_deliveries(batches)
-        loaded_before = self.ledger.loaded_batches(exclude=name)
-        seen = items.select("batch_id").distinct()
-        todo = (
-            seen.join(firsts.where(~F.col("redelivered")).select("batch_id"), "batch_id", "left_semi")
-            .join(loaded_before, "batch_id", "left_anti")
-        )
-        part = items.join(todo, "batch_id", "left_semi")
-        too_big = part.where(F.col("pos") >= ID_STRIDE).limit(1).count()
-        if too_big:
-            raise ValueError(f"a delivery holds {ID_STRIDE} records or more; ids would collide")
-        checked = validated_items(part)
+        """Parse and keep the items of one micro-batch."""
         ids = F.lit(self.base_id) + F.col("batch_id") * F.lit(ID_STRIDE) + F.col("pos") + F.lit(1)
-        loaded = checked.withColumn("id", ids.cast("bigint"))
-        self.ledger.write(loaded, todo, name, mode="overwrite")
-
-        from vocabgap.plans.ingest import LEDGER_SCHEMA
-
-        item_path = os.path.join(self.ledger.root, name, "kind=item")
-        if path_exists(self.spark, item_path):
-            committed = self.spark.read.schema(LEDGER_SCHEMA).parquet(item_path)
-        else:
-            committed = self.spark.createDataFrame([], LEDGER_SCHEMA)
-        per_batch = committed.groupBy("batch_id").agg(
-            F.count_if(F.col("reason").isNull()).alias("accepted"),
-            F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-        )
-        stats = (
-            seen.join(batches.select("batch_id", "received_at"), "batch_id", "left")
-            .join(firsts.select("batch_id", "redelivered"), "batch_id", "left")
-            .join(per_batch, "batch_id", "left")
-            .join(loaded_before.withColumn("_before", F.lit(True)), "batch_id", "left")
-            .select(
-                "batch_id",
-                F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int")).alias("day"),
-                F.when(F.col("redelivered"), "redelivered").when(F.col("_before"), "already_loaded")
-                .otherwise("loaded").alias("status"),
-                F.coalesce("accepted", F.lit(0)).cast("bigint").alias("accepted"),
-                F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected"),
-            )
-        )
-        stats.write.mode("overwrite").parquet(os.path.join(self.out_root, "deliveries", f"epoch={epoch_id}"))
-
+        parsed = parse_items(items).withColumn("id", ids.cast("bigint")).select(*[f.name for f in LEDGER_SCHEMA.fields])
+        path = os.path.join(self.out_root, "records", f"epoch={epoch_id}")
+        parsed.write.mode("overwrite").parquet(path)
         if self.stops is not None:
-            accepted = committed.where(F.col("reason").isNull())
-            deltas = word_counts(kept_tokens(answers(accepted, keep=()), self.stops), by=["corpus"])
+            valid = self.spark.read.schema(LEDGER_SCHEMA).parquet(path).where(F.col("reason").isNull())
+            deltas = word_counts(kept_tokens(answers(valid, keep=("batch_id",)), self.stops, keep=("batch_id", "corpus")), by=["batch_id", "corpus"])
             deltas.write.mode("overwrite").parquet(os.path.join(self.out_root, "word_counts", f"epoch={epoch_id}"))
             if self.snapshot_every and epoch_id % self.snapshot_every == self.snapshot_every - 1:
                 self.snapshot_counts(epoch_id)
@@ -139,17 +91,34 @@ class StreamingLoad:
 
     # Results -------------------------------------------------------------
 
+    def records(self) -> DataFrame:
+        """Every item taken so far, with its own fields and reason."""
+        paths = [os.path.join(self.out_root, "records", f"epoch={e}") for e in self._epochs("records")]
+        if not paths:
+            return self.spark.createDataFrame([], LEDGER_SCHEMA)
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(*paths)
+
+    def _deliveries(self) -> DataFrame:
+        """Registered deliveries: ``batch_id``, ``received_at`` and ``redelivered``."""
+        batches = self.spark.read.schema(BATCHES_SCHEMA).parquet(self.batches_path)
+        return first_deliveries(batches).join(batches.select("batch_id", "received_at"), "batch_id")
+
+    def _checked(self) -> DataFrame:
+        """Items of all deliveries that count, refused whole where one of their records is not valid JSON."""
+        firsts = self._deliveries().where(~F.col("redelivered")).select("batch_id")
+        valid = ~F.coalesce(F.col("reason") == "malformed_file", F.lit(False))
+        return apply_malformed_files(self.records().withColumn("valid_json", valid)).join(firsts, "batch_id", "left_semi")
+
     def accepted(self) -> DataFrame:
-        return self.ledger.accepted()
+        """Accepted records, with their ids."""
+        return self._checked().where(F.col("reason").isNull()).select(*LOADED_COLUMNS)
 
     def rejected(self) -> DataFrame:
         """The quarantine: refused records with their reason."""
-        return self.ledger.rejected()
+        return self._checked().where(F.col("reason").isNotNull()).select("batch_id", "pos", "reason")
 
     def responses(self, existing: DataFrame) -> DataFrame:
         """The responses table after the stream: ``existing`` rows plus every accepted record."""
-        from vocabgap.sources.tables import RESPONSES_SCHEMA
-
         cols = [f.name for f in RESPONSES_SCHEMA.fields]
         return existing.select(*cols).unionByName(self.accepted().select(*cols))
 
@@ -174,7 +143,7 @@ class StreamingLoad:
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)
-        return union.groupBy("corpus", "word").agg(F.sum("count").cast("bigint").alias("count"))
+        return union.groupBy("batch_id", "corpus", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
     def snapshot_counts(self, upto: int) -> None:
         """Fold every delta up to epoch ``upto`` into one snapshot table.
@@ -193,24 +162,23 @@ class StreamingLoad:
         counts.write.mode("overwrite").parquet(path)
 
     def word_counts(self) -> DataFrame:
-        """Current counts: the newest snapshot plus the deltas written after it."""
+        """Current counts of the accepted records: the newest snapshot plus the counts written after it."""
         snaps = self._epochs("word_count_snapshots")
-        return self._counts_after(snaps[-1] if snaps else -1)
-
-    def deliveries(self) -> DataFrame:
-        """One row per delivery seen, from completed micro-batches only."""
-        schema = "batch_id bigint, day date, status string, accepted bigint, rejected bigint"
-        paths = [os.path.join(self.out_root, "deliveries", f"epoch={e}") for e in self._epochs("deliveries")]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        counts = self._counts_after(snaps[-1] if snaps else -1)
+        refused = self.records().where(F.col("reason") == "malformed_file").select("batch_id").distinct()
+        firsts = self._deliveries().where(~F.col("redelivered")).select("batch_id")
+        taken = counts.join(firsts, "batch_id", "left_semi").join(refused, "batch_id", "left_anti")
+        return taken.groupBy("corpus", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
     def daily_counts(self) -> DataFrame:
-        """Per delivery day: files loaded, re-deliveries skipped, records accepted and refused."""
-        d = self.deliveries().where(F.col("status") != "already_loaded")
-        return d.groupBy("day").agg(
-            F.count_if(F.col("status") == "loaded").alias("files"),
-            F.count_if(F.col("status") == "redelivered").alias("redelivered"),
-            F.sum(F.when(F.col("status") == "loaded", F.col("accepted")).otherwise(0)).cast("bigint").alias("accepted"),
-            F.sum(F.when(F.col("status") == "loaded", F.col("rejected")).otherwise(0)).cast("bigint").alias("rejected"),
+        """Per delivery day: files loaded (also empty ones), re-deliveries skipped, records accepted and refused."""
+        per_batch = self._checked().groupBy("batch_id").agg(
+            F.count_if(F.col("reason").isNull()).alias("accepted"), F.count_if(F.col("reason").isNotNull()).alias("rejected")
+        )
+        day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int")).alias("day")
+        return self._deliveries().join(per_batch, "batch_id", "left").groupBy(day).agg(
+            F.count_if(~F.col("redelivered")).alias("files"),
+            F.count_if("redelivered").alias("redelivered"),
+            F.coalesce(F.sum("accepted"), F.lit(0)).cast("bigint").alias("accepted"),
+            F.coalesce(F.sum("rejected"), F.lit(0)).cast("bigint").alias("rejected"),
         )
