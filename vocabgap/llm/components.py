@@ -14,6 +14,15 @@ def _with_least(edges: DataFrame) -> DataFrame:
     return edges.join(least, F.col("u") == F.col("_u")).select("u", "v", "least")
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node of the distinct ``edges`` either hangs on one other node, or has nodes hanging on it."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).unionByName(
+        edges.select(F.col("v").alias("node"), F.lit(0).alias("hangs"), F.lit(1).alias("holds"))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return nodes.where("hangs + holds > 1").count() == 0
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest member) for every node of ``links`` (``a``, ``b``).
 
@@ -25,14 +34,9 @@ def components(links: DataFrame) -> DataFrame:
     edges = written(
         links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links"
     )
-    state = None
-    while True:
-        now = edges.agg(F.count("*").alias("n"), F.expr("bit_xor(xxhash64(u, v))").alias("x")).first()
-        if state == now:
-            break
-        state = now
+    while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _with_least(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).where("u != v").distinct()
+        large = _with_least(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).where("u != v")
         small = _with_least(large)
         hung = small.select(F.col("v").alias("u"), F.col("least").alias("v")).unionByName(small.select("u", F.col("least").alias("v")))
         edges = written(hung.where("u != v").distinct(), "links")

@@ -35,7 +35,7 @@ DEEPEST = 12
 
 # A node is compared exhaustively once at most so many of its documents lie outside its
 # largest component; its documents then come in blocks of about the second number.
-LEAF_DOCUMENTS = 300
+LEAF_DOCUMENTS = 1_000
 BLOCK_DOCUMENTS = 1_000
 
 # Closest matches that are tried for a document before all others.
@@ -204,6 +204,12 @@ def _labelled(members: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _extended(known: DataFrame, links: DataFrame) -> DataFrame:
+    """The components (``node``, ``component``) that ``known`` ones form with further ``links``."""
+    links = written(links, "links-found")
+    return components(links.unionByName(known.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups documents that a chain of similar texts connects.
 
@@ -222,13 +228,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     crowded = members.groupBy("node").agg(F.count("*").alias("_n")).where("_n > 1").select(F.col("node").alias("_node"))
     members = written(members.join(crowded, F.col("node") == F.col("_node")).select("node", "doc"), "shared-roots")
 
-    links = written(_confirmed(_pivot_pairs(members, sets), docs), "links-found")
+    joined = components(written(_confirmed(_pivot_pairs(members, sets), docs), "links-found"))
     signed = members.join(sets.select(F.col("doc").alias("_doc"), "signature"), F.col("doc") == F.col("_doc"))
-    leaves = _leaves(_labelled(signed, components(links)))
-    links = links.unionByName(written(_confirmed(_leaf_pairs(leaves, BEST_MATCHES), docs), "links-found"))
-    leaves = _unfinished(_labelled(leaves, components(links)))
-    links = links.unionByName(written(_confirmed(_leaf_pairs(leaves), docs), "links-found"))
-    joined = components(links)
+    leaves = _leaves(_labelled(signed, joined))
+    joined = _extended(joined, _confirmed(_leaf_pairs(leaves, BEST_MATCHES), docs))
+    leaves = _unfinished(_labelled(leaves, joined))
+    joined = _extended(joined, _confirmed(_leaf_pairs(leaves), docs))
     groups = (
         sets.join(joined, F.col("doc") == F.col("node"), "left")
         .where("copies > 1 or component is not null")

@@ -12,7 +12,7 @@ SIGNATURE_TOKENS = 48
 _random = np.random.default_rng(20240229)
 _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
 _PLACES = _random.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
-_TOKEN_FACTORS = _random.integers(1, 2**63, SIGNATURE_TOKENS, dtype=np.uint64) | np.uint64(1)
+_TOKEN_FACTORS = _random.integers(1, 2**32, SIGNATURE_TOKENS, dtype=np.uint32) | np.uint32(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[32, *range(9, 14)]] = True
@@ -58,9 +58,12 @@ def shingle_set(text: str | None) -> np.ndarray:
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """For each of 48 hash functions, the least value over the set; two sets agree on a token as often as they overlap."""
-    least = [_mixed(shingles * factor).min() for factor in _TOKEN_FACTORS]
-    return (np.array(least, dtype=np.uint64) >> np.uint64(32)).astype("<u4")
+    """For each of 48 hash functions, the least value over the set; two sets agree on a token as often as they overlap.
+
+    Shingles are random numbers already, so a multiplication of their upper halves is enough to order them anew.
+    """
+    halves = (shingles >> np.uint64(32)).astype(np.uint32)
+    return np.array([(halves * factor).min() for factor in _TOKEN_FACTORS], dtype="<u4")
 
 
 def digest(shingles: np.ndarray) -> bytes:
