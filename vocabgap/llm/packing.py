@@ -10,10 +10,11 @@ the very last sequence of a table can need padding.
 from __future__ import annotations
 
 import os
+import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
-import numpy as np
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -25,8 +26,12 @@ SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 32
 END_OF_DOCUMENT = 2
 
-# Words whose ids a task remembers (about 200 bytes each); the memory is emptied when full.
-REMEMBERED_WORDS = 500_000
+# Words whose ids a Python worker remembers (about 200 bytes each); the memory is emptied when full.
+REMEMBERED_WORDS = 1_000_000
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordTokenizer:
@@ -50,12 +55,12 @@ class WordTokenizer:
         stems = {w: (w[:-1], w[-1]) for w in words if len(w) > 1 and w[-1] in ",." and w[-2].isalnum()}
         plain = list(((words - stems.keys()) | {part for pair in stems.values() for part in pair}) - self.ids.keys())
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
-        self.ids.update((w, np.array(ids, dtype="<u4").tobytes()) for w, ids in zip(plain, encoded))
+        self.ids.update((w, _packed(ids)) for w, ids in zip(plain, encoded))
         self.ids.update((w, self.ids[stem] + self.ids[mark]) for w, (stem, mark) in stems.items())
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Ids of each text (null: none) followed by the end-of-document id."""
-        end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
+        end = _packed([END_OF_DOCUMENT])
         for first in range(0, len(texts), 256):
             split = [(text or "").split() for text in texts[first : first + 256]]
             # All words of these texts are looked up again, since learning may empty the memory.
@@ -67,6 +72,12 @@ class WordTokenizer:
                 yield b"".join([self.ids[w] for w in text]) + end
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python worker, which keeps the words it has learned from one task to the next."""
+    return WordTokenizer(path)
+
+
 class OpenSequences:
     """The bounded set of sequences that a partition is filling."""
 
@@ -109,7 +120,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int, limit: int) -
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, sequences = WordTokenizer(tokenizer), OpenSequences(length, limit)
+        encoder, sequences = word_tokenizer(tokenizer), OpenSequences(length, limit)
         partition = TaskContext.get().partitionId()
         held: dict[int, list[tuple]] = {}
         names = ["doc_id", "start", "length", "doc_tokens", "ids", "partition", "number", "offset", "is_open"]
