@@ -22,7 +22,8 @@ from vocabgap.session import checkpoint_root, work_path
 from vocabgap.sources.fs import delete_paths
 
 DAMPING = 0.85
-TOLERANCE = 1e-10
+# Largest change of a score in one round, as a share of the average score.
+TOLERANCE = 1e-7
 MAX_ROUNDS = 300
 
 
@@ -66,7 +67,8 @@ def weighted_pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, d
     scores to edges in each round reads co-located buckets and moves no edge;
     only the per-word contribution sums are exchanged. Writing each round's
     scores also cuts the lineage, so a lost executor replays one round.
-    Iterates until the largest score change in a round is below ``tol``.
+    Iterates until no score changes by more than ``tol`` average scores in a round;
+    raises an error if ``max_rounds`` are not enough.
     """
     checkpoint_root(spark)
     buckets = bucket_count(spark, edges.count())
@@ -81,7 +83,7 @@ def weighted_pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, d
     linked = out_w.select("corpus", F.col("src").alias("word"), F.lit(False).alias("dangling"))
     ranks = bucketed_table(
         spark,
-        nodes.join(sizes, "corpus")
+        nodes.join(F.broadcast(sizes), "corpus")
         .join(linked, ["corpus", "word"], "left")
         .select("corpus", "word", "V", F.coalesce("dangling", F.lit(True)).alias("dangling"),
                 (F.lit(1.0) / F.col("V")).alias("s"), F.lit(0.0).alias("old")),
@@ -96,7 +98,7 @@ def weighted_pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, d
             new = (
                 ranks.select("corpus", "word", "V", "dangling", F.col("s").alias("old"))
                 .join(contrib, ["corpus", "word"], "left")
-                .join(lost, "corpus", "left")
+                .join(F.broadcast(lost), "corpus", "left")
                 .select(
                     "corpus", "word", "V", "dangling",
                     ((1 - damping) / F.col("V")
@@ -107,9 +109,11 @@ def weighted_pagerank(spark: SparkSession, nodes: DataFrame, edges: DataFrame, d
             ranks = bucketed_table(spark, new, ["corpus", "word"], buckets, made)
             # Test for convergence every other round: one job fewer per two rounds.
             if i % 2 == 1:
-                delta = ranks.agg(F.max(F.abs(F.col("s") - F.col("old")))).first()[0]
+                delta = ranks.agg(F.max(F.abs(F.col("s") - F.col("old")) * F.col("V"))).first()[0]
                 if delta is None or delta < tol:
                     break
+        else:
+            raise RuntimeError(f"word scores did not settle in {max_rounds} rounds")
         final_path = made[-1][1]
     finally:
         for name, _ in made:

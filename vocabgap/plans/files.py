@@ -17,7 +17,7 @@ from vocabgap.operators.tokens import HUMAN, LLM, answers, kept_tokens, text_row
 from vocabgap.plans.analysis import TOP_DIFFERENCES
 from vocabgap.plans.common import one_corpus, stopwords
 from vocabgap.session import work_path
-from vocabgap.sources.tables import read_table, responses, spread
+from vocabgap.sources.tables import read_table, responses
 from vocabgap.sources.text_files import parse_count_lines, write_corpora, write_tsv
 from vocabgap.sources.versioned import read_latest, write_next
 
@@ -38,7 +38,7 @@ def run_export_corpora(spark: SparkSession, tables_dir: str, out_dir: str, mode:
     the job just wrote) rather than attaching observed metrics to the write,
     which would tie the session's observation state to later jobs.
     """
-    write_corpora(cleaned_corpora(spread(responses(spark, tables_dir).select("human_answer", "llm_answer"))), out_dir, mode=mode)
+    write_corpora(cleaned_corpora(responses(spark, tables_dir).select("human_answer", "llm_answer")), out_dir, mode=mode)
     written = spark.read.option("lineSep", "\n").text(out_dir)
     counts = {HUMAN: 0, LLM: 0}
     for r in written.groupBy("corpus").agg(F.count(F.lit(1)).alias("n")).collect():
@@ -55,7 +55,7 @@ def export_corpora(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows at each export stage, from one scan: ``stage, count``."""
-    resp = spread(responses(spark, tables_dir).select("human_answer", "llm_answer"))
+    resp = responses(spark, tables_dir).select("human_answer", "llm_answer")
     h, l = F.col("human_answer"), F.col("llm_answer")
     agg = resp.agg(
         F.count(F.lit(1)).alias("responses"),
@@ -69,7 +69,7 @@ def export_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _corpus_file_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = spread(read_table(spark, tables_dir, "corpus_lines").select("corpus", "line"))
+    lines = read_table(spark, tables_dir, "corpus_lines").select("corpus", "line")
     return text_rows(lines, "corpus", first_field("line"))
 
 

@@ -15,7 +15,7 @@ import logging
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +29,7 @@ from vocabgap.operators.ingest import (
 )
 from vocabgap.session import work_path
 from vocabgap.sources.fs import list_dirs, path_exists
-from vocabgap.sources.tables import RESPONSES_SCHEMA, read_table, responses, spread, table_path
+from vocabgap.sources.tables import RESPONSES_SCHEMA, read_table, responses, table_path
 
 log = logging.getLogger(__name__)
 
@@ -60,8 +60,8 @@ def _base_id(spark: SparkSession, tables_dir: str):
 
 
 def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered items, spread over the cluster: parsing JSON is CPU-bound."""
-    return spread(read_table(spark, tables_dir, "answer_items"))
+    """Delivered items."""
+    return read_table(spark, tables_dir, "answer_items")
 
 
 def _loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,31 +82,34 @@ def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records read, accepted and rejected, rows in the whole table, rows per source."""
-    items = _items(spark, tables_dir)
-    checked = validated_items(items)
-    counts = checked.agg(
-        F.count(F.lit(1)).alias("read"),
-        F.count_if(F.col("reason").isNull()).alias("accepted"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-    )
-    table = responses(spark, tables_dir).select("source").unionByName(
-        checked.where(F.col("reason").isNull()).select("source")
-    )
-    totals = counts.select(
-        F.inline(F.array(
-            F.struct(F.lit("read").alias("metric"), F.col("read").alias("value")),
-            F.struct(F.lit("accepted").alias("metric"), F.col("accepted").alias("value")),
-            F.struct(F.lit("rejected").alias("metric"), F.col("rejected").alias("value")),
-        ))
-    ).select("metric", F.lit(None).cast("string").alias("source"), "value")
-    total = table.agg(F.count(F.lit(1)).alias("value")).select(
-        F.lit("total").alias("metric"), F.lit(None).cast("string").alias("source"), "value"
+    """Records read, accepted and rejected, rows in the whole table, rows per source.
+
+    Records are parsed once and counted by outcome and source; all figures are sums of those counts.
+    """
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected").alias("outcome")
+    rows = responses(spark, tables_dir).select(F.lit("stored").alias("outcome"), "source").unionByName(
+        validated_items(_items(spark, tables_dir)).select(outcome, "source")
     )
-    by_source = table.groupBy("source").agg(F.count(F.lit(1)).alias("value")).select(
-        F.lit("by_source").alias("metric"), "source", "value"
+    counts = rows.groupBy("outcome", "source").agg(F.count(F.lit(1)).alias("n"))
+    # A row that counts nothing makes every total appear, if only as 0.
+    nothing = spark.range(1).select(F.lit("none").alias("outcome"), F.lit(None).cast("string").alias("source"), F.lit(0).cast("long").alias("n"))
+
+    def figure(metric: str, source: Column, *outcomes: str) -> Column:
+        value = F.when(F.col("outcome").isin(*outcomes), F.col("n")).otherwise(F.lit(0).cast("long"))
+        return F.struct(F.lit(metric).alias("metric"), source.alias("figure_source"), value.alias("value"))
+
+    no_source = F.lit(None).cast("string")
+    figures = counts.unionByName(nothing).select("outcome", F.inline(F.array(
+        figure("read", no_source, "accepted", "rejected"),
+        figure("accepted", no_source, "accepted"),
+        figure("rejected", no_source, "rejected"),
+        figure("total", no_source, "stored", "accepted"),
+        figure("by_source", F.col("source"), "stored", "accepted"),
+    )))
+    return (
+        figures.where((F.col("metric") != "by_source") | F.col("outcome").isin("stored", "accepted"))
+        .groupBy("metric", F.col("figure_source").alias("source")).agg(F.sum("value").alias("value"))
     )
-    return totals.unionByName(total).unionByName(by_source)
 
 
 def batch_load_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,24 +105,6 @@ def responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "qa_responses")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least the cluster's default parallelism.
-
-    Tokenising is CPU-bound, and a table stored as a few large row groups
-    scans as a few tasks. When the scan has fewer splits than the cluster has
-    cores, rows are dealt round-robin to that many partitions first; a large
-    table already scans as many splits and passes through unchanged, so this
-    adds no exchange at scale.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(target) if splits < target else df
-
-
 def create_responses_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Register the typed responses table ``name`` at ``location`` if it is absent.
 
