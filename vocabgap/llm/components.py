@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vocabgap.llm.common import written
+from vocabgap.llm.common import BROADCAST_ROWS, written
 
 
-def _with_least(edges: DataFrame) -> DataFrame:
-    """Edges (``u``, ``v``) with ``least``: the smallest neighbour of ``u``, or ``u`` itself."""
+def _with_least(edges: DataFrame, few: bool) -> DataFrame:
+    """Edges (``u``, ``v``) with ``least``: the smallest neighbour of ``u``, or ``u`` itself.
+
+    If there are ``few``, the minima go to every task and the edges stay where they are.
+    """
     least = edges.groupBy("u").agg(F.min("v").alias("_v")).select(F.col("u").alias("_u"), F.least("u", "_v").alias("least"))
-    return edges.join(least, F.col("u") == F.col("_u")).select("u", "v", "least")
+    return edges.join(F.broadcast(least) if few else least, F.col("u") == F.col("_u")).select("u", "v", "least")
 
 
 def _all_stars(edges: DataFrame) -> bool:
@@ -35,9 +38,10 @@ def components(links: DataFrame) -> DataFrame:
         links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links"
     )
     while not _all_stars(edges):
+        few = 2 * edges.count() <= BROADCAST_ROWS
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = _with_least(both).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).where("u != v")
-        small = _with_least(large)
+        large = _with_least(both, few).where("v > u").select(F.col("v").alias("u"), F.col("least").alias("v")).where("u != v")
+        small = _with_least(large, few)
         hung = small.select(F.col("v").alias("u"), F.col("least").alias("v")).unionByName(small.select("u", F.col("least").alias("v")))
         edges = written(hung.where("u != v").distinct(), "links")
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(

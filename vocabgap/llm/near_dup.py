@@ -67,37 +67,37 @@ def _agreeing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a == b).sum(axis=-1) >= LEAST_AGREEMENT
 
 
-def _pivot_pairs(members: DataFrame, sets: DataFrame) -> DataFrame:
+def _pivot_pairs(members: DataFrame) -> DataFrame:
     """Every document of a node with two documents of the node, where their signatures agree enough."""
-    order = F.xxhash64("node", "doc")
-    pivots = members.groupBy("node").agg(F.min("doc").alias("_first"), F.min_by("doc", order).alias("_second"))
-    pairs = (
-        members.join(pivots.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"))
-        .select("doc", F.explode(F.array("_first", "_second")).alias("pivot"))
-        .where("doc != pivot")
-        .select(F.least("doc", "pivot").alias("a"), F.greatest("doc", "pivot").alias("b")).distinct()
-    )
+    own = F.struct("doc", "signature")
+    pivots = members.groupBy("node").agg(
+        F.min_by(own, "doc").alias("_first"), F.min_by(own, F.xxhash64("node", "doc")).alias("_second")
+    ).withColumnRenamed("node", "_node")
 
     def agree(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
-            if len(frame):
-                a, b = (np.frombuffer(b"".join(frame[c]), "<u4").reshape(-1, SIGNATURE_TOKENS) for c in ("_sa", "_sb"))
-                yield frame.loc[_agreeing(a, b), ["a", "b"]]
+            if not len(frame):
+                continue
+            tokens, first, second = (
+                np.frombuffer(b"".join(frame[c]), "<u4").reshape(-1, SIGNATURE_TOKENS) for c in ("signature", "_s1", "_s2")
+            )
+            for pivot, other in (("_d1", first), ("_d2", second)):
+                near = frame[_agreeing(tokens, other) & (frame["doc"] != frame[pivot])]
+                yield pd.DataFrame({"a": near[["doc", pivot]].min(axis=1), "b": near[["doc", pivot]].max(axis=1)})
 
-    tokens = sets.select(F.col("doc").alias("_d"), "signature")
-    return (
-        pairs.join(tokens.withColumnsRenamed({"_d": "_a", "signature": "_sa"}), F.col("a") == F.col("_a"))
-        .join(tokens.withColumnsRenamed({"_d": "_b", "signature": "_sb"}), F.col("b") == F.col("_b"))
-        .select("a", "b", "_sa", "_sb").mapInPandas(agree, "a long, b long")
-    )
+    return members.join(pivots, F.col("node") == F.col("_node")).select(
+        "doc", "signature", F.col("_first.doc").alias("_d1"), F.col("_first.signature").alias("_s1"),
+        F.col("_second.doc").alias("_d2"), F.col("_second.signature").alias("_s2"),
+    ).mapInPandas(agree, "a long, b long").distinct()
 
 
 def _leaf_pairs(members: DataFrame, best: int | None = None) -> DataFrame:
     """All pairs of a node that lie in different components and whose signatures agree enough.
 
     With ``best``, only so many of them for each document outside the main
-    component, those that agree most, since a few links join two groups. Every such pair has a document outside the node's main component. Those are few
-    and travel as one list; all members meet them in blocks of bounded size.
+    component, those that agree most, since a few links join two groups. Every such
+    pair has a document outside the node's main component. Those are few and travel
+    as one list; all members meet them in blocks of bounded size.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -206,7 +206,6 @@ def _labelled(members: DataFrame, known: DataFrame) -> DataFrame:
 
 def _extended(known: DataFrame, links: DataFrame) -> DataFrame:
     """The components (``node``, ``component``) that ``known`` ones form with further ``links``."""
-    links = written(links, "links-found")
     return components(links.unionByName(known.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
@@ -224,13 +223,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "distinct-sets",
     )
     roots = F.explode(F.array(*[F.struct(F.lit(t).alias("tree"), _token("signature", F.lit(t)).alias("token")) for t in range(TREES)]))
-    members = sets.select("doc", roots.alias("_root")).select(F.xxhash64("_root.tree", "_root.token").alias("node"), "doc")
+    members = sets.select("doc", "signature", roots.alias("_root")).select(
+        F.xxhash64("_root.tree", "_root.token").alias("node"), "doc", "signature"
+    )
     crowded = members.groupBy("node").agg(F.count("*").alias("_n")).where("_n > 1").select(F.col("node").alias("_node"))
-    members = written(members.join(crowded, F.col("node") == F.col("_node")).select("node", "doc"), "shared-roots")
+    members = written(members.join(crowded, F.col("node") == F.col("_node")).select("node", "doc", "signature"), "shared-roots")
 
-    joined = components(written(_confirmed(_pivot_pairs(members, sets), docs), "links-found"))
-    signed = members.join(sets.select(F.col("doc").alias("_doc"), "signature"), F.col("doc") == F.col("_doc"))
-    leaves = _leaves(_labelled(signed, joined))
+    joined = components(_confirmed(_pivot_pairs(members), docs))
+    leaves = _leaves(_labelled(members, joined))
     joined = _extended(joined, _confirmed(_leaf_pairs(leaves, BEST_MATCHES), docs))
     leaves = _unfinished(_labelled(leaves, joined))
     joined = _extended(joined, _confirmed(_leaf_pairs(leaves), docs))
