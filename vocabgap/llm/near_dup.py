@@ -9,9 +9,9 @@ the threshold is missed about twice in a million. Links are confirmed on the ful
 sets, so none is false.
 
 Large groups of copies never yield all their pairs. Equal sets are joined first.
-Then every node's documents are compared with two of them, later with their closest
-matches, and the links found are joined into components. Only documents that are
-still in different components are compared exhaustively.
+Then every node's documents are compared with two of them, and the links found are
+joined into components. Only documents that are still in different components are
+compared exhaustively, and one link between a document and a component is enough.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ DEEPEST = 12
 LEAF_DOCUMENTS = 1_000
 BLOCK_DOCUMENTS = 1_000
 
-# Closest matches that are tried for a document before all others.
-BEST_MATCHES = 3
+# Full shingle sets that are compared at once, in bytes.
+BLOCK_BYTES = 1_000_000
 
 # Signatures of sets at the threshold agree on 36 of 48 tokens on average, on fewer than 21 about once in a million.
 LEAST_AGREEMENT = 21
@@ -91,13 +91,15 @@ def _pivot_pairs(members: DataFrame) -> DataFrame:
     ).mapInPandas(agree, "a long, b long").distinct()
 
 
-def _leaf_pairs(members: DataFrame, best: int | None = None) -> DataFrame:
-    """All pairs of a node that lie in different components and whose signatures agree enough.
+def _questions(members: DataFrame) -> DataFrame:
+    """Which documents (``doc``) may be linked with which other component (``target``).
 
-    With ``best``, only so many of them for each document outside the main
-    component, those that agree most, since a few links join two groups. Every such
-    pair has a document outside the node's main component. Those are few and travel
-    as one list; all members meet them in blocks of bounded size.
+    They are those with a signature that agrees enough with one of the component in the
+    same node. Documents that are components of their own would ask about each other one
+    by one; instead, those of a node form a group (``grouped``, with the node as target)
+    that is compared within itself. Of two documents in different components, one lies
+    outside the node's main component. Those are few and travel as one list; all members
+    meet them in blocks of bounded size.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -107,35 +109,91 @@ def _leaf_pairs(members: DataFrame, best: int | None = None) -> DataFrame:
                 tokens, other_tokens = (
                     np.frombuffer(b"".join(map(bytes, s)), "<u4").reshape(-1, SIGNATURE_TOKENS) for s in (row.signature, row.signatures)
                 )
-                docs, groups = np.asarray(row.doc), np.asarray(row.component)
-                for other, group, own in zip(row.docs, row.components, other_tokens):
-                    agreement = np.where(groups != group, (tokens == own).sum(axis=1), 0)
-                    near = np.flatnonzero(agreement >= LEAST_AGREEMENT)
-                    if best is not None and len(near) > best:
-                        near = near[np.argsort(-agreement[near], kind="stable")[:best]]
-                    found += [(min(other, d), max(other, d)) for d in docs[near]]
-            yield pd.DataFrame(found, columns=["a", "b"]).drop_duplicates()
-
-    columns = ["doc", "component", "signature"]
+                docs, groups, single = np.asarray(row.doc), np.asarray(row.component), np.asarray(row.single)
+                in_group = set()
+                for other, group, alone, own in zip(row.docs, row.components, row.singles, other_tokens):
+                    near = (groups != group) & _agreeing(tokens, own)
+                    found += [(other, target, False) for target in np.unique(groups[near & ~single])]
+                    if alone:
+                        in_group.update(docs[near & single], [other] if (near & single).any() else [])
+                    else:
+                        found += [(doc, group, False) for doc in docs[near & single]]
+                found += [(doc, row.node, True) for doc in in_group]
+            yield pd.DataFrame(found, columns=["doc", "target", "grouped"]).drop_duplicates()
+
+    columns = ["doc", "component", "single", "signature"]
     outside = members.where("component != main").groupBy("node").agg(*[F.collect_list(c).alias(f"{c}s") for c in columns])
     block = F.pmod(F.xxhash64("doc"), F.ceil(F.col("size") / BLOCK_DOCUMENTS)).alias("_block")
     blocks = members.groupBy("node", block).agg(*[F.collect_list(c).alias(c) for c in columns])
     return (
         blocks.join(outside.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"))
-        .select(*columns, *[f"{c}s" for c in columns]).mapInPandas(compare, "a long, b long").distinct()
+        .select("node", *columns, *[f"{c}s" for c in columns]).mapInPandas(compare, "doc long, target long, grouped boolean").distinct()
     )
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
-    pairs = written(pairs, "candidate-pairs")
-    wanted = small_side(written(pairs.select(F.explode(F.array("a", "b")).alias("_doc")).distinct(), "candidate-docs"))
+def _shingle_sets(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc`` and ``shingles`` (the full set, as bytes) of the documents in ``ids`` (``_doc``)."""
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
             sets = [shingles.shingle_set(text).tobytes() for text in frame["text"]]
             yield pd.DataFrame({"doc": frame["_doc"], "shingles": sets})
 
+    wanted = small_side(written(ids.distinct(), "candidate-docs"))
+    found = docs.join(wanted, F.col("doc_id") == F.col("_doc")).select("_doc", "text")
+    return written(found.mapInPandas(build, "doc long, shingles binary"), "candidate-sets")
+
+
+def _answers(questions: DataFrame, known: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) between documents and the components they ask about, and within groups of single documents.
+
+    Both sides meet in blocks of about ``BLOCK_BYTES`` of full sets. A component is
+    connected already, so one link a block is enough, and the output stays linear however
+    large a group of copies is. Within groups of single documents, all links count.
+    """
+    questions = written(questions, "questions")
+    targets = questions.where("not grouped").select(F.col("target").alias("_target")).distinct()
+    members = known.join(targets, F.col("component") == F.col("_target")).select(
+        F.col("node").alias("doc"), F.col("component").alias("target"), F.lit(False).alias("grouped")
+    )
+    held = written(members.unionByName(questions.where("grouped")), "targets")
+    sets = _shingle_sets(questions.select(F.col("doc").alias("_doc")).unionByName(held.select(F.col("doc").alias("_doc"))), docs)
+
+    def in_blocks(rows: DataFrame, block: str) -> DataFrame:
+        """The rows' sets with a ``block`` of their target, and the number of blocks it has."""
+        filled = rows.join(sets.withColumnRenamed("doc", "_doc"), F.col("doc") == F.col("_doc")).select("doc", "target", "grouped", "shingles")
+        blocks = filled.groupBy("target").agg(F.ceil(F.sum(F.length("shingles")) / BLOCK_BYTES).alias(f"{block}s"))
+        joined = filled.join(blocks.withColumnRenamed("target", "_target"), F.col("target") == F.col("_target")).drop("_target")
+        return joined.withColumn(block, F.pmod(F.xxhash64("doc"), f"{block}s"))
+
+    def answer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in batches:
+            links = []
+            for row in frame.itertuples(index=False):
+                asked = [np.frombuffer(s, np.uint64) for s in row.asked_sets]
+                matches = shingles.similar_places(asked, [np.frombuffer(s, np.uint64) for s in row.held_sets], SIMILAR_PERCENT)
+                for doc, places in zip(row.asked, matches):
+                    links += [(doc, row.held[place]) for place in (places if row.grouped else places[:1])]
+            yield pd.DataFrame(links, columns=["a", "b"])
+
+    holders = in_blocks(held, "block")
+    counts = holders.select(F.col("target").alias("_target"), "blocks").distinct()
+    holders = holders.groupBy("target", "grouped", "block").agg(F.collect_list("doc").alias("held"), F.collect_list("shingles").alias("held_sets"))
+    askers = in_blocks(questions, "part").groupBy("target", "part").agg(
+        F.collect_list("doc").alias("asked"), F.collect_list("shingles").alias("asked_sets")
+    )
+    askers = askers.join(counts, F.col("target") == F.col("_target")).select(
+        "_target", "asked", "asked_sets", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("_block")
+    )
+    return (
+        holders.join(askers, (F.col("target") == F.col("_target")) & (F.col("block") == F.col("_block")))
+        .select("grouped", "held", "held_sets", "asked", "asked_sets").mapInPandas(answer, "a long, b long")
+    )
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
+    pairs = written(pairs, "candidate-pairs")
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
             kept = [
@@ -144,10 +202,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             ]
             yield frame.loc[np.array(kept, dtype=bool), ["a", "b"]]
 
-    sets = written(
-        docs.join(wanted, F.col("doc_id") == F.col("_doc")).select("_doc", "text").mapInPandas(build, "doc long, shingles binary"),
-        "candidate-sets",
-    )
+    sets = _shingle_sets(pairs.select(F.explode(F.array("a", "b")).alias("_doc")), docs)
     first = sets.select(F.col("doc").alias("_a"), F.col("shingles").alias("_sa"))
     second = sets.select(F.col("doc").alias("_b"), F.col("shingles").alias("_sb"))
     return (
@@ -167,7 +222,7 @@ def _unfinished(members: DataFrame) -> DataFrame:
     nodes = parts.groupBy("node").agg(F.sum("_n").alias("size"), F.max(F.struct("_n", "component")).alias("_main")).select(
         F.col("node").alias("_node"), "size", F.col("_main.component").alias("main"), (F.col("size") - F.col("_main._n")).alias("outside")
     ).where("outside > 0")
-    columns = ["node", "doc", "component", "signature"]
+    columns = ["node", "doc", "component", "single", "signature"]
     joined = members.select(*columns).join(nodes, F.col("node") == F.col("_node"))
     return written(joined.select(*columns, "size", "main", "outside"), "tree-nodes")
 
@@ -200,15 +255,10 @@ def _labelled(members: DataFrame, known: DataFrame) -> DataFrame:
     """Members (``node``, ``doc``, ``signature``) with the component each document is known to belong to."""
     known = known.select(F.col("node").alias("_known"), "component")
     return members.select("node", "doc", "signature").join(known, F.col("doc") == F.col("_known"), "left").select(
-        "node", "doc", F.coalesce("component", "doc").alias("component"), "signature"
+        "node", "doc", F.coalesce("component", "doc").alias("component"), F.col("component").isNull().alias("single"), "signature"
     )
 
 
-def _extended(known: DataFrame, links: DataFrame) -> DataFrame:
-    """The components (``node``, ``component``) that ``known`` ones form with further ``links``."""
-    return components(links.unionByName(known.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-
-
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups documents that a chain of similar texts connects.
 
@@ -231,9 +281,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     joined = components(_confirmed(_pivot_pairs(members), docs))
     leaves = _leaves(_labelled(members, joined))
-    joined = _extended(joined, _confirmed(_leaf_pairs(leaves, BEST_MATCHES), docs))
-    leaves = _unfinished(_labelled(leaves, joined))
-    joined = _extended(joined, _confirmed(_leaf_pairs(leaves), docs))
+    links = _answers(_questions(leaves), joined, docs)
+    joined = components(links.unionByName(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     groups = (
         sets.join(joined, F.col("doc") == F.col("node"), "left")
         .where("copies > 1 or component is not null")

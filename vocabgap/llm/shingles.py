@@ -77,3 +77,19 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
         return False
     shared = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+
+def similar_places(asked: list[np.ndarray], held: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """For each set in ``asked``, the places of the sets in ``held`` with a Jaccard similarity of at least ``percent`` hundredths."""
+    sizes = np.array([len(s) for s in held])
+    shingles, owners = np.concatenate(held), np.repeat(np.arange(len(held)), sizes)
+    order = np.argsort(shingles, kind="stable")
+    shingles, owners = shingles[order], owners[order]
+    found = []
+    for own in asked:
+        starts = np.searchsorted(shingles, own, "left")
+        counts = np.searchsorted(shingles, own, "right") - starts
+        places = np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
+        shared = np.bincount(owners[places], minlength=len(held))
+        found.append(np.flatnonzero(100 * shared >= percent * (len(own) + sizes - shared)))
+    return found
