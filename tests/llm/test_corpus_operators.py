@@ -70,6 +70,15 @@ def test_packing_is_an_exact_round_trip(docs, rows, nothing):
     assert packing.pack(nothing, tokenizer()).count() == 0
 
 
+def test_word_by_word_ids_equal_those_of_the_whole_text():
+    """Texts made up for the test: every kind of white space and separator, and letters that normalise to letter and mark."""
+    encoder = packing.WordTokenizer(tokenizer())
+    between = [chr(c) for c in range(0x3001) if chr(c).isspace()] + ["\x00", "\x1b", "\u200b", "\ufeff"]
+    texts = [f"one{c}two{c}{c} {c}." for c in between] + [f"{c}{mark} x{c}{mark}" for c in "\u095e\u0130\u00e9\u0661\u00b2a7" for mark in ".,"]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 2], ascii(text)
+
+
 def test_transfers_move_the_fewest_bytes():
     for sizes, capacities in [([10, 0, 5], [5, 5, 5]), ([7, 7], [5, 5, 4]), ([3, 3, 3], [9]), ([0, 0], [0, 0])]:
         flow = sharding.cheapest_transfers(sizes, capacities)

@@ -10,6 +10,7 @@ the very last sequence of a table can need padding.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -29,6 +30,15 @@ END_OF_DOCUMENT = 2
 # Words whose ids a Python worker remembers (about 200 bytes each); the memory is emptied when full.
 REMEMBERED_WORDS = 1_000_000
 
+# Python counts these separators as white space; tokenizers read them as characters of the text.
+SEPARATORS = re.compile("[\x1c-\x1f]")
+SPACED_WORD = re.compile(r"[\S\x1c-\x1f]+")
+
+
+def spaced_words(text: str) -> list[str]:
+    """The parts of ``text`` between white space as a tokenizer knows it (Unicode's White_Space)."""
+    return SPACED_WORD.findall(text) if SEPARATORS.search(text) else text.split()
+
 
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -38,8 +48,9 @@ class WordTokenizer:
     """Token ids of texts, as little-endian 4-byte integers, for a tokenizer that drops white space.
 
     Such a tokenizer never joins characters across white space, so each distinct
-    word is encoded once and remembered. A full stop or comma after a letter or
-    digit is always a token of its own and is split off first.
+    word is encoded once and remembered. A full stop or comma after an ASCII letter
+    or digit is always a token of its own and is split off first. Other letters may
+    normalise to a letter and a mark, which joins the stop, so their words stay whole.
     """
 
     def __init__(self, path: str):
@@ -52,7 +63,7 @@ class WordTokenizer:
     def _learn(self, words: set[str]) -> None:
         if len(self.ids) + len(words) > REMEMBERED_WORDS:
             self.ids.clear()
-        stems = {w: (w[:-1], w[-1]) for w in words if len(w) > 1 and w[-1] in ",." and w[-2].isalnum()}
+        stems = {w: (w[:-1], w[-1]) for w in words if w[-1] in ",." and w[-2:-1].isascii() and w[-2:-1].isalnum()}
         plain = list(((words - stems.keys()) | {part for pair in stems.values() for part in pair}) - self.ids.keys())
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
         self.ids.update((w, _packed(ids)) for w, ids in zip(plain, encoded))
@@ -62,7 +73,7 @@ class WordTokenizer:
         """Ids of each text (null: none) followed by the end-of-document id."""
         end = _packed([END_OF_DOCUMENT])
         for first in range(0, len(texts), 256):
-            split = [(text or "").split() for text in texts[first : first + 256]]
+            split = [spaced_words(text or "") for text in texts[first : first + 256]]
             # All words of these texts are looked up again, since learning may empty the memory.
             words = set().union(*split)
             new = words - self.ids.keys()
