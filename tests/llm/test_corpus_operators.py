@@ -264,3 +264,22 @@ def test_main_text_of_pages(spark):
              (4, None, None), (5, "http://b.y/", ""), (6, "http://b.z/", "<p>open &lt;tag<script>x</script> end")]
     found = {r["page_id"]: r["text"] for r in html_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert found == {1: "T & t\nOne two\nThree", 2: "First", 3: "Second", 4: "", 5: "", 6: "open <tag end"}
+
+
+@pytest.mark.parametrize("wrapper", [
+    "form id='page'", "div class='content has-sidebar'", "div class='no-sidebar'", "div class='share-enabled'", "div class='sidebar-layout'",
+])
+def test_wrapped_articles_are_main_text(wrapper):
+    """Pages made up for the test: an article inside a form or an element named like a frame."""
+    parts = "<nav><article>Menu</article></nav>{}<div id='comments'><article>Nice</article></div><aside><article>Ad</article></aside><footer>f</footer>"
+    found = lambda body: html_text.without_template(html_text.page_lines(f"<body><{wrapper}>{parts.format(body)}</{wrapper.split()[0]}>"), None)
+    assert found("<article><h1>Title</h1><div class='related'><article>More</article></div><p>Text</article>") == ["Title", "Text"]
+    assert found("<main><p>Text</main>") == ["Text"]
+
+
+def test_teasers_do_not_replace_the_main_text():
+    """Pages made up for the test: articles in a section named like a frame, beside the content."""
+    teaser = "<div class='related'><article>More</article></div>"
+    lines = lambda body: html_text.without_template(html_text.page_lines(body), None)
+    assert lines(f"<article>Text</article>{teaser}") == ["Text"]
+    assert "Text" in lines(f"<div>Text</div>{teaser}")

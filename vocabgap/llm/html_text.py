@@ -5,7 +5,8 @@ other share most of it. Their text lines are aligned by longest common
 subsequence, and shared lines are deleted as template. Markup is evidence too:
 lines inside an article or main element are its content even if two pages share
 them, and lines inside navigation, forms, adverts and the like never are, even if
-they differ from page to page.
+they differ from page to page. Forms and elements that only have the name of a frame
+may also wrap the content, so an article or main element inside them counts again.
 """
 
 from __future__ import annotations
@@ -35,8 +36,13 @@ FRAME_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "promotion", "banner",
     "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "sidebar", "footer", "header", "masthead",
     "cookie", "cookies", "consent", "notice", "popup", "modal", "newsletter", "subscribe", "signup", "login",
-    "comment", "comments", "reply", "replies", "disqus", "related", "share", "sharing", "social", "widget",
+    "related", "share", "sharing", "social", "widget",
 }
+# Names of comments, and of sections that hold them. An article among comments is one of them.
+COMMENT_NAMES = {"comment", "comments", "reply"}
+COMMENT_SECTION_NAMES = COMMENT_NAMES | {"replies", "disqus"}
+# Parts of names that tell what an element has or lacks ("has-sidebar", "share-enabled"), not what it is.
+TRAITS = re.compile(r"(?<![a-z0-9])(?:has|no|with|without)[-_]\S*|\S*[-_](?:enabled|disabled)(?![a-z0-9])")
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
     "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
@@ -56,7 +62,12 @@ COPY_SHARE = 0.8
 
 @dataclass
 class Lines:
-    """The text lines of a page, and for each whether markup calls it ``content``, ``frame`` or leaves it ``open``."""
+    """The text lines of a page and the place of each.
+
+    ``article`` and ``main`` are content. ``wrapped`` is an article inside an element named
+    like a frame: the content, or a teaser beside it. ``frame``, ``form`` and ``named``
+    (an element named like a frame) are not content, and markup leaves ``open`` undecided.
+    """
 
     text: list[str] = field(default_factory=list)
     place: list[str] = field(default_factory=list)
@@ -68,23 +79,42 @@ class Lines:
             self.place.append(place)
 
 
-def _frames(tag: str, attributes: str, in_main: bool) -> bool:
-    """Whether an element frames the content. An article's own header belongs to it."""
-    if tag in FRAME and not (tag == "header" and in_main):
-        return True
+def _framing(tag: str, attributes: str, in_content: bool) -> str | None:
+    """Which kind of frame an element is: ``frame``, ``form``, ``named`` or none. An article's own header belongs to it."""
+    found = "form" if tag == "form" else None
+    if tag in FRAME and not found and not (tag == "header" and in_content):
+        return "frame"
     if not attributes or tag in ("html", "body"):
-        return False
+        return found
     for name, *values in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(values).lower()
-        if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "role" and value in FRAME_ROLES):
-            return True
+        if name == "hidden" or (name == "aria-hidden" and value == "true"):
+            return "frame"
         if name == "style" and "display:none" in value.replace(" ", ""):
-            return True
-        if name in ("class", "id") and tag not in MAIN | {"header"} and FRAME_NAMES.intersection(NAME_PARTS.split(value)):
-            return True
-        if name in ("class", "id") and tag in MAIN and {"comment", "comments", "reply"}.intersection(NAME_PARTS.split(value)):
-            return True
-    return False
+            return "frame"
+        if name == "role" and value in FRAME_ROLES:
+            if value != "form":
+                return "frame"
+            found = found or "form"
+        if name in ("class", "id") and tag != "header":
+            names = set(NAME_PARTS.split(TRAITS.sub(" ", value)))
+            if names & (COMMENT_NAMES if tag in MAIN else COMMENT_SECTION_NAMES):
+                return "frame"
+            if tag not in MAIN and names & FRAME_NAMES:
+                found = "named"
+    return found
+
+
+def _place(outer: str, framing: str | None, content: str | None) -> str:
+    """The place of an element's text, from that around it, its kind of frame and whether it is an article or main element."""
+    in_article = outer in ("article", "wrapped")
+    if "frame" in (outer, framing) or (framing and in_article):
+        return "frame"
+    if framing:
+        return "named" if "named" in (outer, framing) else "form"
+    if content == "article" and outer == "named":
+        return "wrapped"
+    return content if content and not in_article else outer
 
 
 def page_lines(source: str | None) -> Lines:
@@ -118,12 +148,9 @@ def page_lines(source: str | None) -> Lines:
             while stack and stack[-1][0] in ENDS.get(tag, ()):
                 stack.pop()
             outer = stack[-1][1] if stack else "open"
-            if outer == "frame" or _frames(tag, attributes or "", outer == "content"):
-                inner = "frame"
-            elif tag in MAIN or "main" in re.findall(r"role\s*=\s*[\"']?(\w+)", attributes or ""):
-                inner = "content"
-            else:
-                inner = outer
+            is_main = tag == "main" or "main" in re.findall(r"role\s*=\s*[\"']?(\w+)", attributes or "")
+            content = "article" if tag == "article" else "main" if is_main else None
+            inner = _place(outer, _framing(tag, attributes or "", outer in ("article", "main", "wrapped")), content)
             if inner != outer and tag in INLINE:
                 lines.add(pieces, place)
                 pieces = []
@@ -138,10 +165,10 @@ def page_lines(source: str | None) -> Lines:
 
 def without_template(page: Lines, neighbour: Lines | None) -> list[str]:
     """The lines of ``page`` that are its main text, given the page next to it."""
-    if "content" in page.place:
-        wanted = {"content"}
+    if "article" in page.place:
+        wanted = {"article", "main"}
     else:
-        wanted = {"open"}
+        wanted = {"main" if "main" in page.place else "open", "wrapped"}
     shared: set[int] = set()
     if neighbour is not None:
         matcher = SequenceMatcher(None, page.text, neighbour.text, autojunk=False)
