@@ -69,6 +69,19 @@ def test_pairs_and_components(spark):
     assert frozenset({2, 3, 4, 6}) in {frozenset(v) for v in comp.values()}
 
 
+def test_no_pair_at_the_threshold_is_missed(spark):
+    """Pairs of made-up sets at exactly 0.8: four shared words and one more."""
+    n = 60_000
+    sets = spark.range(n).select(
+        F.explode(F.array(F.lit(0), F.lit(1))).alias("more"), F.col("id"),
+    ).select(
+        (F.col("id") * 2 + F.col("more")).alias("node"),
+        F.transform(F.sequence(F.lit(1), F.lit(4) + F.col("more")), lambda i: F.concat_ws("w", "id", i)).alias("s"),
+    )
+    found = answer_pairs(sets)
+    assert found.where((F.col("b") == F.col("a") + 1) & (F.col("jaccard") == 0.8)).count() == found.count() == n
+
+
 def test_weighted_pagerank_matches_power_iteration(spark):
     seqs = [["a", "b", "c", "a"], ["b", "c"], ["d"], ["a", "a", "e"]]
     kept = spark.createDataFrame([("human", s) for s in seqs], "corpus string, kept array<string>")

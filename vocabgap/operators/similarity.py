@@ -1,17 +1,14 @@
-"""Near-duplicate answers: MinHash banding, exact verification, connected components.
+"""Near-duplicate answers: shared rare words, exact verification, connected components.
 
 Every step is a built-in expression, join or aggregation:
 
 * an answer's *set* is its distinct kept words, sorted;
 * answers with the same set are linked to one representative per set (a star,
   linear in their number) instead of to each other;
-* distinct sets get ``bands * rows`` MinHash values (``xxhash64`` of each word
-  with the hash-function number, minimum over the set); each band of ``rows``
-  values is hashed to a bucket, and sets sharing a bucket in any band become
-  candidates. With 25 bands of 5 rows a pair with Jaccard 0.8 is a candidate
-  with probability 1 - (1 - 0.8^5)^25 > 0.99995, one with Jaccard 0.3 with
-  probability 0.06, and typical unrelated answers (Jaccard near 0.05) almost
-  never, so candidates grow with the number of similar pairs, not with n^2;
+* the words of each distinct set are ordered from the rarest to the most common.
+  Two sets of similarity 0.8 or more share at least four fifths of the words of
+  each, so they always share one of the first ``floor(n / 5) + 1`` words of each
+  (n: the set's size). Sets that do are candidates, and no link is missed;
 * every candidate is verified exactly (``array_intersect``), so no reported
   pair is below the threshold.
 
@@ -24,13 +21,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vocabgap.llm.common import small_side, written
 from vocabgap.operators.tokens import kept_word_arrays
 from vocabgap.session import checkpoint_root
 from vocabgap.sources.stopwords import Stopwords
 
-BANDS = 25
-ROWS = 5
-THRESHOLD = 0.8
+# The least similarity of a link, as a fraction of whole numbers.
+ALIKE, OF = 4, 5
+THRESHOLD = ALIKE / OF
 MIN_WORDS = 5
 
 
@@ -65,29 +63,32 @@ def set_representatives(sets: DataFrame) -> DataFrame:
     return sets.join(reps, "s").select("node", "rep")
 
 
-def minhash(s: Column, n: int) -> Column:
-    """array<bigint> of ``n`` MinHash values of the string array ``s``."""
-    return F.transform(
-        F.sequence(F.lit(1), F.lit(n)),
-        lambda i: F.array_min(F.transform(s, lambda w: F.xxhash64(w, i))),
-    )
-
+def rare_words(sets: DataFrame) -> DataFrame:
+    """``node, n, word, after``: the rarest words of each set that a similar set must share one of.
 
-def band_buckets(sets: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """``node, band, bucket``: one row per set and band."""
-    sig = sets.select("node", minhash(F.col("s"), bands * rows).alias("sig"))
-    per_band = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.struct(b.alias("band"), F.xxhash64(F.slice("sig", b * rows + 1, rows)).alias("bucket")),
+    ``n`` is the set's size and ``after`` how many of its words are more common than ``word``.
+    """
+    in_sets = sets.select("node", F.explode("s").alias("word"))
+    uses = small_side(written(in_sets.groupBy("word").agg(F.count("*").alias("uses")), "word-uses"))
+    ordered = in_sets.join(uses, "word").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("uses", "word"))).alias("s"))
+    n = F.size("s")
+    first = F.slice("s", F.lit(1), F.floor(n * (OF - ALIKE) / OF).cast("int") + 1)
+    return ordered.select("node", n.alias("n"), F.posexplode(first).alias("at", "w")).select(
+        "node", "n", F.col("w.word").alias("word"), (F.col("n") - F.col("at") - 1).alias("after")
     )
-    return sig.select("node", F.inline(per_band))
 
 
-def candidate_pairs(buckets: DataFrame) -> DataFrame:
-    """``a, b`` (a < b): sets sharing a bucket in at least one band."""
-    left = buckets.select(F.col("node").alias("a"), "band", "bucket")
-    right = buckets.select(F.col("node").alias("b"), "band", "bucket")
-    return left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
+def candidate_pairs(rare: DataFrame) -> DataFrame:
+    """``a, b`` (a < b): sets that share a rare word and may be similar.
+
+    The first word that two sets share leaves room for at most the words after it,
+    which rules out most pairs before their sets are compared.
+    """
+    left = rare.select(F.col("node").alias("a"), F.col("n").alias("na"), "word", F.col("after").alias("after_a"))
+    right = rare.select(F.col("node").alias("b"), F.col("n").alias("nb"), "word", F.col("after").alias("after_b"))
+    most_shared = F.least("after_a", "after_b") + 1
+    enough = most_shared * (ALIKE + OF) >= (F.col("na") + F.col("nb")) * ALIKE
+    return left.join(right, "word").where((F.col("a") < F.col("b")) & enough).select("a", "b").distinct()
 
 
 def jaccard(sa: Column, sb: Column) -> Column:
@@ -96,25 +97,26 @@ def jaccard(sa: Column, sb: Column) -> Column:
     return inter / (F.size(sa) + F.size(sb) - inter)
 
 
-def verified_pairs(cands: DataFrame, sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``a, b, jaccard`` for candidates whose exact similarity reaches ``threshold``."""
+def verified_pairs(cands: DataFrame, sets: DataFrame) -> DataFrame:
+    """``a, b, jaccard`` for candidates whose exact similarity reaches ``THRESHOLD``."""
     sa = sets.select(F.col("node").alias("a"), F.col("s").alias("sa"))
     sb = sets.select(F.col("node").alias("b"), F.col("s").alias("sb"))
     j = cands.join(sa, "a").join(sb, "b").select("a", "b", jaccard(F.col("sa"), F.col("sb")).alias("jaccard"))
-    return j.where(F.col("jaccard") >= threshold)
+    return j.where(F.col("jaccard") >= THRESHOLD)
 
 
-def near_pairs_of_sets(sets: DataFrame, threshold: float = THRESHOLD) -> tuple[DataFrame, DataFrame, DataFrame]:
+def near_pairs_of_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Representatives, answer-to-representative map, and verified pairs of distinct sets."""
+    sets = written(sets, "answer-sets")
     members = set_representatives(sets)
-    distinct_sets = sets.join(members.where(F.col("node") == F.col("rep")).select("node"), "node", "left_semi")
-    pairs = verified_pairs(candidate_pairs(band_buckets(distinct_sets)), distinct_sets, threshold)
+    distinct_sets = sets.groupBy("s").agg(F.min("node").alias("node"))
+    pairs = written(verified_pairs(candidate_pairs(rare_words(distinct_sets)), distinct_sets), "similar-sets")
     return distinct_sets, members, pairs
 
 
-def answer_pairs(sets: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def answer_pairs(sets: DataFrame) -> DataFrame:
     """``a, b, jaccard`` over answers: identical sets (1.0) and verified near pairs."""
-    _, members, rep_pairs = near_pairs_of_sets(sets, threshold)
+    _, members, rep_pairs = near_pairs_of_sets(sets)
     ma = members.select(F.col("node").alias("x"), F.col("rep").alias("rx"))
     mb = members.select(F.col("node").alias("y"), F.col("rep").alias("ry"))
     same = ma.join(mb, F.col("rx") == F.col("ry")).where(F.col("x") < F.col("y")).select(
