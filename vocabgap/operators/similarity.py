@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vocabgap.llm.common import small_side, written
+from vocabgap.operators.staging import written
 from vocabgap.operators.tokens import kept_word_arrays
 from vocabgap.session import checkpoint_root
 from vocabgap.sources.stopwords import Stopwords
@@ -69,7 +69,7 @@ def rare_words(sets: DataFrame) -> DataFrame:
     ``n`` is the set's size and ``after`` how many of its words are more common than ``word``.
     """
     in_sets = sets.select("node", F.explode("s").alias("word"))
-    uses = small_side(written(in_sets.groupBy("word").agg(F.count("*").alias("uses")), "word-uses"))
+    uses = in_sets.groupBy("word").agg(F.count("*").alias("uses"))
     ordered = in_sets.join(uses, "word").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("uses", "word"))).alias("s"))
     n = F.size("s")
     first = F.slice("s", F.lit(1), F.floor(n * (OF - ALIKE) / OF).cast("int") + 1)
