@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocabgap.llm import jobs, mixing, near_dup, packing, quality, suffix_dedup
-from vocabgap.llm.common import corpus_table, small_side, written
+from vocabgap.llm.common import corpus_table, small_side
+from vocabgap.operators.staging import written
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -2,35 +2,21 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vocabgap.session import work_path
 from vocabgap.sources.tables import table_path
 
 # A word is a run of characters other than space, tab, newline, vertical tab, form feed and carriage return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 
-# Rows that one sorted block of a running total holds on average.
-BLOCK_ROWS = 4_000
-
 
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under ``tables_dir``, with the columns it has."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared work folder and read back, so that no later step computes it again."""
-    spark = df.sparkSession
-    path = work_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def words(text: Column) -> Column:
     """The words of ``text`` in order (null for null). Splitting is several times faster than matching the words."""
     return F.array_remove(F.split(text, WORD_BREAK), "")
@@ -46,11 +32,6 @@ def shuffled_key(*columns: str | Column, seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *columns)
 
 
-def block_bits(rows: int) -> int:
-    """How many leading bits of a uniform hash cut ``rows`` rows into blocks of about ``BLOCK_ROWS``."""
-    return max(0, math.ceil(math.log2(max(1, rows) / BLOCK_ROWS)))
-
-
 def hash_block(key: Column, bits: int) -> Column:
     """The first ``bits`` bits of the long ``key``, in the order of the signed key."""
     return (F.shiftright(key, 64 - bits) if bits else F.lit(0)).cast("long")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vocabgap.llm.common import BROADCAST_ROWS, written
+from vocabgap.llm.common import BROADCAST_ROWS
+from vocabgap.operators.staging import written
 
 
 def _with_least(edges: DataFrame, few: bool) -> DataFrame:

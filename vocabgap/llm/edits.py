@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vocabgap.llm.common import small_side, written
+from vocabgap.llm.common import small_side
+from vocabgap.operators.staging import written
 
 # Width of a range of document ids; ids are unique, so a range holds at most as many documents.
 ID_RANGE = 2_000

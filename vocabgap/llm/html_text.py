@@ -22,8 +22,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vocabgap.llm.common import running_total, small_side, written
+from vocabgap.llm.common import running_total, small_side
 from vocabgap.llm.url_filter import host_of, path_of
+from vocabgap.operators.staging import written
 
 # Elements whose text is never read.
 UNREAD = {"script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "object", "canvas"}

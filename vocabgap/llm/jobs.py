@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocabgap.llm import divergence, edits, html_text, mixing, near_dup, packing, quality, sharding, simhash, suffix_dedup, url_filter
-from vocabgap.llm.common import corpus_table, written
+from vocabgap.llm.common import corpus_table
+from vocabgap.operators.staging import written
 
 # Which sites to use: a domain with a path prefix; the longest fitting rule decides.
 SITE_RULES = [

@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vocabgap.llm.common import block_bits, hash_block, running_total, shuffled_key, word_count, written
+from vocabgap.llm.common import hash_block, running_total, shuffled_key, word_count
+from vocabgap.operators.staging import block_bits, written
 
 
 def source_targets(sizes: DataFrame, weights: Column, budget: float, max_copies: int) -> DataFrame:

@@ -24,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vocabgap.llm import shingles
-from vocabgap.llm.common import small_side, written
+from vocabgap.llm.common import small_side
 from vocabgap.llm.components import components
 from vocabgap.llm.shingles import SIGNATURE_TOKENS
+from vocabgap.operators.staging import written
 
 SIMILAR_PERCENT = 75
 TREES = 12

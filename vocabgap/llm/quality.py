@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vocabgap.llm import text_stats
-from vocabgap.llm.common import shuffled_key, small_side, written
+from vocabgap.llm.common import shuffled_key, small_side
 from vocabgap.llm.text_stats import CLASSES, WORDS
+from vocabgap.operators.staging import written
 
 # Labelled documents the classifier is fitted on; more are sampled down to this number by id.
 TRAINING_DOCUMENTS = 20_000

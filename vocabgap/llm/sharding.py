@@ -14,7 +14,8 @@ from collections import deque
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vocabgap.llm.common import block_bits, hash_block, running_total, shuffled_key, written
+from vocabgap.llm.common import hash_block, running_total, shuffled_key
+from vocabgap.operators.staging import block_bits, written
 
 
 def cheapest_transfers(sizes: list[int], capacities: list[int]) -> dict[tuple[int, int], int]:

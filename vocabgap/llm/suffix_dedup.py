@@ -20,8 +20,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vocabgap.llm.common import small_side, written
+from vocabgap.llm.common import small_side
 from vocabgap.llm.suffixes import PASSAGE_BYTES, anchors, equal_passages, merged
+from vocabgap.operators.staging import written
 
 # Text of a shard on average, and the most runs of one anchor that share a shard.
 SHARD_BYTES = 2 << 20
