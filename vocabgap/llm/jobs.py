@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vocabgap.llm import divergence, edits, html_text, mixing, near_dup, packing, quality, sharding, simhash, suffix_dedup, url_filter
+from vocabgap.llm import divergence, edits, html_text, language, mixing, near_dup, packing, quality, sharding, simhash, suffix_dedup, url_filter
 from vocabgap.llm.common import corpus_table
 from vocabgap.operators.staging import written
 
@@ -131,3 +131,11 @@ def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
         F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones; the other fifth is held out."""
+    docs = corpus_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    judged = language.identify(docs.select("doc_id", "text"), docs.where(~held_out))
+    return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
