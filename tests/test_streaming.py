@@ -146,3 +146,27 @@ def test_event_time_windows_drop_late_records(spark, scratch, landing):
     words = sorted(r.word for r in got.collect())
     assert "late" not in words
     assert words.count("cat") == 2
+
+
+def test_report_per_micro_batch_is_the_same_with_and_without_a_stop(spark, scratch, landing):
+    items_dir, batches_dir, deliver = landing
+    stopped = os.path.join(scratch, "stopped")
+    deliver(1)
+    deliver(2)
+    StreamingLoad(spark, items_dir, batches_dir, stopped, 0).run()
+    rows = lambda out, n: [
+        (r["micro_batch"], r["files_taken"], r["files_skipped"], r["files_refused"], r["watermark"].day)
+        for r in StreamingLoad(spark, items_dir, batches_dir, out, 0).micro_batches(n).orderBy("micro_batch").collect()
+    ]
+    assert rows(stopped, 1) == [(0, 1, 0, 0, 1), (1, 0, 0, 1, 2)]
+    deliver(3)
+    deliver(4)
+    # A delivery without records, registered with an earlier time.
+    late = [(5, "in/e.json", datetime.datetime(2024, 1, 2, 1))]
+    spark.createDataFrame(late, SCHEMAS["answer_batches"]).coalesce(1).write.mode("append").parquet(batches_dir)
+    StreamingLoad(spark, items_dir, batches_dir, stopped, 0).run()
+    straight = os.path.join(scratch, "straight")
+    StreamingLoad(spark, items_dir, batches_dir, straight, 0).run()
+    single = [(0, 1, 0, 0, 1), (1, 0, 0, 1, 2), (2, 0, 1, 0, 3), (3, 1, 0, 0, 4), (4, 1, 0, 0, 4)]
+    assert rows(stopped, 1) == rows(straight, 1) == single
+    assert rows(stopped, 2) == rows(straight, 2) == [(0, 1, 0, 1, 2), (1, 1, 1, 0, 4), (2, 1, 0, 0, 4)]

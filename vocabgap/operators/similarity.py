@@ -129,6 +129,46 @@ def answer_pairs(sets: DataFrame) -> DataFrame:
     return same.unionByName(expanded)
 
 
+def _filed_under_rare_words(sets: DataFrame, uses: DataFrame, threshold: float) -> DataFrame:
+    """``node``, ``n`` and ``word``: each set (``node``, ``s``) under the rarest words of which a similar set shares one."""
+    ordered = sets.select("node", F.explode("s").alias("word")).join(uses, "word").groupBy("node").agg(
+        F.sort_array(F.collect_list(F.struct("uses", "word"))).alias("ordered")
+    )
+    n = F.size("ordered")
+    # The small addition keeps a product that rounding has raised from costing a word.
+    first = F.floor(n - threshold * n + 1e-9).cast("int") + 1
+    return ordered.select("node", n.alias("n"), F.explode(F.slice("ordered", F.lit(1), F.least(first, n))).alias("w")).select("node", "n", "w.word")
+
+
+def best_matches(new: DataFrame, stored: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``s``, ``match_id`` and ``similarity``: the stored set most similar to each new one, if any reaches ``threshold``.
+
+    ``new`` has ``s`` and ``stored`` has ``id`` and ``s``, both sorted arrays of distinct words; empty ones
+    match nothing. Ties go to the smallest id. Equal sets are found by a plain
+    join. Other sets are compared only if they share one of their rarest words
+    and their sizes allow the similarity, so all matches are found without comparing all pairs.
+    """
+    have = stored.where(F.size("s") > 0).groupBy("s").agg(F.min("id").alias("id"))
+    have = written(have, "stored-sets")
+    asked = written(new.where(F.size("s") > 0).select("s").distinct().withColumn("node", F.monotonically_increasing_id()), "new-sets")
+    equal = asked.join(have, "s").select("node", F.col("id").alias("match_id"), F.lit(1.0).alias("similarity"))
+    open_sets = asked.join(equal.select("node"), "node", "left_anti")
+    uses = have.select(F.explode("s").alias("word")).unionByName(asked.select(F.explode("s").alias("word"))).groupBy("word").agg(F.count("*").alias("uses"))
+    uses = written(uses, "set-word-uses")
+    left = _filed_under_rare_words(open_sets.select("node", "s"), uses, threshold)
+    right = _filed_under_rare_words(have.select(F.col("id").alias("node"), "s"), uses, threshold).select(
+        F.col("node").alias("id"), F.col("n").alias("_n"), "word"
+    )
+    sizes_allow = F.least("n", "_n") + 1e-9 >= threshold * F.greatest("n", "_n")
+    candidates = left.join(right, "word").where(sizes_allow).select("node", "id").distinct()
+    compared = candidates.join(open_sets, "node").join(have.withColumnRenamed("s", "_s"), "id").select(
+        "node", F.col("id").alias("match_id"), jaccard(F.col("s"), F.col("_s")).alias("similarity")
+    ).where(F.col("similarity") >= threshold)
+    best = compared.groupBy("node").agg(F.min(F.struct((-F.col("similarity")).alias("less"), "match_id")).alias("best"))
+    found = equal.unionByName(best.select("node", "best.match_id", (-F.col("best.less")).alias("similarity")))
+    return asked.join(found, "node").select("s", "match_id", "similarity")
+
+
 def connected_components(spark: SparkSession, edges: DataFrame, max_iter: int = 100) -> DataFrame:
     """``node, label``: the smallest node of each node's component.
 

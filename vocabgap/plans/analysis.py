@@ -148,15 +148,9 @@ FULL_ANALYSIS_OUTPUTS = (
 )
 
 
-def run_full_analysis(
-    spark: SparkSession,
-    tables_dir: str,
-    out_dir: str,
-    mode: str = "errorifexists",
-    top_words: int = TOP_WORDS,
-    top_diffs: int = TOP_DIFFERENCES,
-) -> dict[str, str]:
-    """Write the six outputs of the analysis as sorted, headerless TSV folders.
+def publish_analysis(paired: DataFrame, out_dir: str, mode: str = "errorifexists", top_words: int = TOP_WORDS,
+                     top_diffs: int = TOP_DIFFERENCES) -> dict[str, str]:
+    """Write the six outputs that follow from ``paired`` counts as sorted, headerless TSV folders.
 
     Answers are tokenised once: the paired counts are checkpointed to the
     shared checkpoint folder (cutting lineage, so a lost executor does not
@@ -165,13 +159,14 @@ def run_full_analysis(
     write fails it removes the outputs it wrote itself and re-raises, so the
     run either publishes all six or none.
     """
+    spark = paired.sparkSession
     targets = {name: os.path.join(out_dir, name) for name in FULL_ANALYSIS_OUTPUTS}
     if mode == "errorifexists":
         existing = [p for p in targets.values() if path_exists(spark, p)]
         if existing:
             raise FileExistsError(f"outputs already exist: {existing}")
     checkpoint_root(spark)
-    paired = compare_frequencies(spark, tables_dir).checkpoint(eager=True)
+    paired = paired.checkpoint(eager=True)
     outs = frequency_outputs(paired)
     plans = {
         "human_wordcount": (outs[HUMAN], by_count()),
@@ -194,6 +189,12 @@ def run_full_analysis(
     return targets
 
 
+def run_full_analysis(spark: SparkSession, tables_dir: str, out_dir: str, mode: str = "errorifexists",
+                      top_words: int = TOP_WORDS, top_diffs: int = TOP_DIFFERENCES) -> dict[str, str]:
+    """Publish the six outputs for the answers of the responses table."""
+    return publish_analysis(compare_frequencies(spark, tables_dir), out_dir, mode, top_words, top_diffs)
+
+
 def read_full_analysis(spark: SparkSession, targets: dict[str, str]) -> DataFrame:
     """The six written outputs as rows tagged ``output``."""
     parts = []

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from vocabgap.functions.text import first_letter_run, pieces, words
 from vocabgap.operators.frequency import by_count, paired_counts, ranked_top_k, top_k, word_counts
-from vocabgap.operators.tokens import kept_tokens, kept_word_arrays, tokens
+from vocabgap.operators.misspellings import frequent_neighbours
+from vocabgap.operators.staging import written
+from vocabgap.operators.tokens import answers, kept_tokens, kept_word_arrays, tokens
 from vocabgap.plans.analysis import TOP_DIFFERENCES, compare_frequencies
 from vocabgap.plans.common import both_corpora, corpus_labels, stopwords
+from vocabgap.sources.tables import responses
 
 
 def _per_corpus(spark: SparkSession, df: DataFrame, fill: dict[str, object]) -> DataFrame:
@@ -227,3 +230,34 @@ def word_concordance(spark: SparkSession, tables_dir: str, w: str = "n") -> Data
     rows = both_corpora(spark, tables_dir, keep=("id",))
     occ = F.size(F.filter(words("answer"), lambda x: x == F.lit(w)))
     return rows.select("id", "corpus", occ.cast("bigint").alias("occurrences"), "answer").where(F.col("occurrences") > 0)
+
+
+# A word that occurs so many times as often as its neighbour is probably what was meant.
+MISSPELLING_RATIO = 100
+MISSPELLING_LETTERS = 4
+
+
+def likely_misspellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that are probably misspellings of a much more frequent word, with their counts and that word."""
+    counts = written(paired_counts(tokens(both_corpora(spark, tables_dir, keep=()))), "all-word-counts")
+    uses = counts.select("word", (F.col("human_count") + F.col("llm_count")).alias("n"))
+    rare = stopwords(spark, tables_dir).remove_from(uses.where(F.length("word") >= MISSPELLING_LETTERS))
+    found = frequent_neighbours(rare, uses, MISSPELLING_RATIO)
+    return counts.join(found, "word").select("word", "human_count", "llm_count", "likely_word", "likely_count")
+
+
+def score_by_word(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per corpus and word: records whose answer has it, their mean score, and the mean score of the corpus.
+
+    Only records with a finite score take part.
+    """
+    scored = responses(spark, tables_dir).select("id", "score", "human_answer", "llm_answer").where(
+        F.col("score").isNotNull() & ~F.isnan("score") & (F.abs("score") != float("inf"))
+    )
+    rows = answers(scored, keep=("id", "score"))
+    means = rows.groupBy("corpus").agg(F.avg("score").alias("corpus_mean"))
+    used = kept_word_arrays(rows, stopwords(spark, tables_dir), key=["id", "corpus", "score"]).select(
+        "corpus", "score", F.explode(F.array_distinct("kept")).alias("word")
+    )
+    by_word = used.groupBy("corpus", "word").agg(F.count("*").alias("records"), F.avg("score").alias("mean_score"))
+    return by_word.join(F.broadcast(means), "corpus").select("corpus", "word", "records", "mean_score", "corpus_mean")

@@ -18,7 +18,7 @@ from vocabgap.plans.analysis import TOP_DIFFERENCES
 from vocabgap.plans.common import one_corpus, stopwords
 from vocabgap.session import work_path
 from vocabgap.sources.tables import read_table, responses
-from vocabgap.sources.text_files import parse_count_lines, write_corpora, write_tsv
+from vocabgap.sources.text_files import parse_count_lines, read_corpora, write_corpora, write_tsv
 from vocabgap.sources.versioned import read_latest, write_next
 
 log = logging.getLogger(__name__)
@@ -31,26 +31,26 @@ def cleaned_corpora(resp: DataFrame) -> DataFrame:
     return rows.select("corpus", clean_answer("answer").alias("answer")).where(F.length("answer") > 0)
 
 
-def run_export_corpora(spark: SparkSession, tables_dir: str, out_dir: str, mode: str = "overwrite") -> dict[str, int]:
-    """Write both corpora as text (one answer per line) and return answers per corpus.
-
-    The report counts the written folders back (two small aggregates over text
-    the job just wrote) rather than attaching observed metrics to the write,
-    which would tie the session's observation state to later jobs.
-    """
-    write_corpora(cleaned_corpora(responses(spark, tables_dir).select("human_answer", "llm_answer")), out_dir, mode=mode)
-    written = spark.read.option("lineSep", "\n").text(out_dir)
+def export_answers(resp: DataFrame, out_dir: str, mode: str = "overwrite") -> dict[str, int]:
+    """Write both corpora of ``resp`` as text (one answer per line) and return answers per corpus, counted in the files."""
+    write_corpora(cleaned_corpora(resp.select("human_answer", "llm_answer")), out_dir, mode=mode)
     counts = {HUMAN: 0, LLM: 0}
-    for r in written.groupBy("corpus").agg(F.count(F.lit(1)).alias("n")).collect():
-        counts[str(r["corpus"])] = int(r["n"])
+    for r in read_corpora(resp.sparkSession, out_dir).groupBy("corpus").agg(F.count(F.lit(1)).alias("n")).collect():
+        counts[r["corpus"]] = r["n"]
     log.info("exported answers per corpus: %s", counts)
     return counts
 
 
+def run_export_corpora(spark: SparkSession, tables_dir: str, out_dir: str, mode: str = "overwrite") -> dict[str, int]:
+    """Export both corpora of the responses table to ``out_dir`` and return answers per corpus."""
+    return export_answers(responses(spark, tables_dir), out_dir, mode)
+
+
 def export_corpora(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the corpora to a fresh folder and return the exported answers."""
-    run_export_corpora(spark, tables_dir, work_path(spark, "corpora"))
-    return cleaned_corpora(responses(spark, tables_dir))
+    """Export the corpora to a fresh folder and return the answers found in its files."""
+    folder = work_path(spark, "corpora")
+    run_export_corpora(spark, tables_dir, folder)
+    return read_corpora(spark, folder)
 
 
 def export_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

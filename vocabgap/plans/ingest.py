@@ -64,17 +64,6 @@ def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "answer_items")
 
 
-def _loaded(spark: SparkSession, tables_dir: str) -> DataFrame:
-    items = _items(spark, tables_dir)
-    batches = read_table(spark, tables_dir, "answer_batches")
-    return load_items(items, batches, _base_id(spark, tables_dir))
-
-
-def ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted records of every delivery, typed, with new ids."""
-    return _loaded(spark, tables_dir).where(F.col("reason").isNull()).select(*LOADED_COLUMNS)
-
-
 def ingest_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refused records with their reason."""
     items = _items(spark, tables_dir)
@@ -166,21 +155,23 @@ class ResponsesTable:
         return target
 
 
-def run_ingest(spark: SparkSession, items: DataFrame, batches: DataFrame, table: ResponsesTable,
-               rejects_path: str | None = None) -> dict[str, object]:
-    """Load deliveries into ``table`` and report the totals.
+def load_into(table: ResponsesTable, items: DataFrame, batches: DataFrame, rejects_path: str | None = None) -> DataFrame:
+    """Load deliveries into ``table`` and return every item with its id, fields and reason.
 
-    Creates the table if absent, appends accepted rows with ids above its
-    largest id, writes refused records with reasons to ``rejects_path``, and
-    returns records read, accepted and rejected, total rows and rows per source.
-    The validated items are checkpointed once so that the write, the rejects
-    and the report share one parse.
+    Creates the table if absent, appends accepted rows with ids above its largest
+    id, and writes refused records with their reasons to ``rejects_path``. The
+    validated items are checkpointed once, so that all of this and any report share one parse.
     """
     table.create_if_absent()
     loaded = load_items(items, batches, table.max_id(), parse_once=True).checkpoint(eager=True)
     table.append(loaded.where(F.col("reason").isNull()))
     if rejects_path:
         loaded.where(F.col("reason").isNotNull()).select("batch_id", "pos", "reason").write.parquet(rejects_path)
+    return loaded
+
+
+def load_report(loaded: DataFrame, table: ResponsesTable) -> dict[str, object]:
+    """Records read, accepted and rejected by a load, and the table's rows in total and per source."""
     counts = loaded.agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("reason").isNull()).alias("accepted")).first()
     by_source = {r["source"]: r["n"] for r in table.read().groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
     report = {
@@ -194,9 +185,28 @@ def run_ingest(spark: SparkSession, items: DataFrame, batches: DataFrame, table:
     return report
 
 
+def run_ingest(spark: SparkSession, items: DataFrame, batches: DataFrame, table: ResponsesTable,
+               rejects_path: str | None = None) -> dict[str, object]:
+    """Load deliveries into ``table`` and report the totals."""
+    return load_report(load_into(table, items, batches, rejects_path), table)
+
+
+def _own_table(spark: SparkSession, tables_dir: str) -> ResponsesTable:
+    """The responses table of ``tables_dir``, with appended rows in a fresh folder."""
+    return ResponsesTable(spark, [table_path(tables_dir, "qa_responses")], work_path(spark, "responses_loads"))
+
+
+def ingest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every delivery into the responses table and return the accepted records, typed, with their new ids."""
+    table = _own_table(spark, tables_dir)
+    loaded = load_into(table, _items(spark, tables_dir), read_table(spark, tables_dir, "answer_batches"), work_path(spark, "rejects"))
+    load_report(loaded, table)
+    return loaded.where(F.col("reason").isNull()).select(*LOADED_COLUMNS)
+
+
 def append_to_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The responses table after appending one load of every delivery."""
-    table = ResponsesTable(spark, [table_path(tables_dir, "qa_responses")], work_path(spark, "responses_loads"))
+    table = _own_table(spark, tables_dir)
     run_ingest(spark, read_table(spark, tables_dir, "answer_items"), read_table(spark, tables_dir, "answer_batches"), table)
     return table.read()
 

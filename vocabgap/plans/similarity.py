@@ -11,15 +11,20 @@ from pyspark.sql import functions as F
 
 from vocabgap.operators.graph import cooccurrence_edges, weighted_pagerank
 from vocabgap.operators.similarity import (
+    THRESHOLD,
     answer_pairs,
     answer_sets,
+    best_matches,
     connected_components,
     near_pairs_of_sets,
     node_corpus,
     node_id,
 )
+from vocabgap.operators.staging import written
 from vocabgap.operators.tokens import kept_word_arrays
 from vocabgap.plans.common import both_corpora, stopwords
+from vocabgap.plans.ingest import validated_items
+from vocabgap.sources.tables import read_table, responses
 
 
 def _sets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,3 +72,21 @@ def word_cooccurrence_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = kept_word_arrays(rows, stops, key=["id", "corpus"])
     nodes = kept.select("corpus", F.explode("kept").alias("word")).distinct()
     return weighted_pagerank(spark, nodes, cooccurrence_edges(kept))
+
+
+def match_new_questions(spark: SparkSession, tables_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """For each accepted new record, the stored question most like its own, so that stored answers can be reused.
+
+    Questions are compared as sets of words without stopwords. Records without a match keep their row.
+    """
+    stops = stopwords(spark, tables_dir)
+
+    def sets(rows: DataFrame, key: list[str]) -> DataFrame:
+        kept = kept_word_arrays(rows.withColumnRenamed("question", "answer"), stops, key=key)
+        return kept.select(*key, F.array_sort(F.array_distinct("kept")).alias("s"))
+
+    accepted = validated_items(read_table(spark, tables_dir, "answer_items")).where("reason is null").select("batch_id", "pos", "question")
+    stored = sets(responses(spark, tables_dir).select("id", "question").where("question is not null"), ["id"])
+    new = written(accepted.join(sets(accepted, ["batch_id", "pos"]), ["batch_id", "pos"]), "new-questions")
+    matches = best_matches(new.select("s"), stored, threshold)
+    return new.join(matches, "s", "left").select("batch_id", "pos", "question", "match_id", "similarity")

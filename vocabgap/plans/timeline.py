@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocabgap.functions.text import epoch_month
-from vocabgap.operators.frequency import by_count, ranked_top_k, word_counts
+from vocabgap.operators.frequency import by_count, paired_counts, ranked_top_k, word_counts
+from vocabgap.operators.staging import written
 from vocabgap.operators.tokens import kept_tokens
 from vocabgap.plans.common import both_corpora, stopwords
 from vocabgap.sources.tables import responses
@@ -61,3 +62,23 @@ def tfidf_top_words_by_source(spark: SparkSession, tables_dir: str, k: int = TOP
     ranked = ranked_top_k(scored, ["source"], k, [F.col("score").desc(), F.col("word").asc()])
     return ranked.select("source", "rank", "word", "score")
 
+
+def corpus_distance(counts: DataFrame, by: list[str]) -> DataFrame:
+    """Jensen-Shannon divergence (base 2) of the two corpora's word shares, per group of ``by``.
+
+    ``counts`` has ``by``, ``word``, ``human_count`` and ``llm_count``. Output: ``by``,
+    ``human_words``, ``llm_words`` and ``distance``, from 0 (equal shares) to 1 (no common word), for groups
+    in which both corpora have words. A group's words are added up before they are exchanged.
+    """
+    totals = counts.groupBy(*by).agg(F.sum("human_count").alias("human_words"), F.sum("llm_count").alias("llm_words"))
+    p, q = F.col("human_count") / F.col("human_words"), F.col("llm_count") / F.col("llm_words")
+    term = lambda share: F.when(share > 0, share * F.log2(2 * share / (p + q))).otherwise(0.0)
+    joined = counts.join(totals.where("human_words > 0 and llm_words > 0"), by)
+    distance = F.sum(term(p) + term(q)) / 2
+    return joined.groupBy(*by, "human_words", "llm_words").agg(F.least(F.greatest(distance, F.lit(0.0)), F.lit(1.0)).alias("distance"))
+
+
+def monthly_corpus_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far apart the word use of people and the model is in each month."""
+    counts = written(paired_counts(_monthly_kept(spark, tables_dir).where("month is not null"), by=["month"]), "monthly-words")
+    return corpus_distance(counts, ["month"])

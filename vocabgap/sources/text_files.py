@@ -27,8 +27,11 @@ def write_tsv(df: DataFrame, path: str, order: list[Column] | None = None, mode:
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read headerless, unquoted TSV with a declared schema; a bad number is null."""
-    return spark.read.schema(schema).option("sep", "\t").option("quote", "").option("mode", "PERMISSIVE").csv(path)
+    """Read headerless, unquoted TSV with a declared schema; a bad number is null, an empty text stays empty."""
+    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = F.split("value", "\t", -1)
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(*[F.get(fields, F.lit(i)).try_cast(f.dataType).alias(f.name) for i, f in enumerate(declared.fields)])
 
 
 COUNTS_SCHEMA = "word string, count bigint"
@@ -44,6 +47,12 @@ def write_corpora(corpora: DataFrame, path: str, mode: str = "overwrite") -> Non
     corpora.select("corpus", F.col("answer").alias("value")).write.mode(mode).partitionBy("corpus").text(path)
 
 
+def read_corpora(spark: SparkSession, path: str) -> DataFrame:
+    """Exactly the answers that ``write_corpora`` wrote, as ``DF[corpus, answer]``."""
+    answers = spark.read.schema("value string, corpus string").option("lineSep", "\n").text(path)
+    return answers.select("corpus", F.col("value").alias("answer"))
+
+
 def read_corpus_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read corpus folders written by ``write_corpora`` as ``DF[corpus, answer]``.
 

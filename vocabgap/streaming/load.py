@@ -29,11 +29,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vocabgap.operators.frequency import word_counts
-from vocabgap.operators.ingest import apply_malformed_files, first_deliveries, parse_items
+from vocabgap.operators.ingest import OFFSET_BLOCK, apply_malformed_files, first_deliveries, parse_items
 from vocabgap.operators.tokens import answers, kept_tokens
 from vocabgap.plans.ingest import LEDGER_SCHEMA, LOADED_COLUMNS
 from vocabgap.sources.fs import list_dirs, path_exists, stream_reader
@@ -170,6 +170,30 @@ class StreamingLoad:
         taken = counts.join(firsts, "batch_id", "left_semi").join(refused, "batch_id", "left_anti")
         return taken.groupBy("corpus", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
+    def micro_batches(self, deliveries: int = 1) -> DataFrame:
+        """Per step of ``deliveries`` deliveries, in the order of their ids: files taken, skipped and refused, and the watermark.
+
+        A re-delivered file is skipped, one with invalid JSON refused, any other
+        taken, also without records. The watermark is the latest time of delivery so far, so it never falls.
+        Steps follow from the delivery table, not from how the stream happened to be cut, so a restart changes no
+        row. Deliveries are numbered in blocks of ids; only one row per block is ordered in a single task.
+        """
+        refused = self.records().where(F.col("reason") == "malformed_file").select("batch_id", F.lit(True).alias("refused")).distinct()
+        known = self._deliveries().join(refused, "batch_id", "left").withColumn("_block", F.floor(F.col("batch_id") / OFFSET_BLOCK))
+        earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        blocks = known.groupBy("_block").agg(F.count("*").alias("n"), F.max("received_at").alias("latest")).select(
+            "_block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"), F.max("latest").over(earlier).alias("_latest")
+        )
+        within = Window.partitionBy("_block").orderBy("batch_id")
+        numbered = known.select(
+            "_block", "redelivered", "refused", (F.row_number().over(within) - 1).alias("_at"), F.max("received_at").over(within).alias("_received")
+        ).join(blocks, "_block")
+        refuses = F.coalesce("refused", F.lit(False)) & ~F.col("redelivered")
+        return numbered.groupBy(F.floor((F.col("_before") + F.col("_at")) / deliveries).alias("micro_batch")).agg(
+            F.count_if(~F.col("redelivered") & ~refuses).alias("files_taken"), F.count_if("redelivered").alias("files_skipped"),
+            F.count_if(refuses).alias("files_refused"), F.max(F.greatest("_latest", "_received")).alias("watermark"),
+        )
+
     def daily_counts(self) -> DataFrame:
         """Per delivery day: files loaded (also empty ones), re-deliveries skipped, records accepted and refused."""
         per_batch = self._checked().groupBy("batch_id").agg(
