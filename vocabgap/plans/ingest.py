@@ -29,6 +29,8 @@ from vocabgap.operators.ingest import (
 )
 from vocabgap.session import work_path
 from vocabgap.sources.fs import list_dirs, path_exists
+from vocabgap.sources.json_dump import read_large_envelopes, read_record_lines
+from vocabgap.sources.json_files import as_items, read_envelopes, unreadable_files
 from vocabgap.sources.tables import RESPONSES_SCHEMA, read_table, responses, table_path
 
 log = logging.getLogger(__name__)
@@ -318,19 +320,35 @@ def ingest_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.accepted()
 
 
+def file_items(spark: SparkSession, path: str, json_lines: bool = False, large_files: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The records of the JSON files under ``path`` and the files themselves, as items and deliveries in path order.
+
+    ``large_files`` reads documents that are too large for one task.
+    """
+    read = read_record_lines if json_lines else read_large_envelopes if large_files else read_envelopes
+    return as_items(read(spark, path))
+
+
 def run_ingest_files(spark: SparkSession, path: str, table: ResponsesTable, json_lines: bool = False,
-                     rejects_path: str | None = None) -> dict[str, object]:
+                     rejects_path: str | None = None, large_files: bool = False) -> dict[str, object]:
     """Load delivered JSON files (envelopes, or JSON Lines) into ``table``.
 
     Files are numbered as deliveries in path order and go through the same
     validation, id assignment and append as ``run_ingest``. Unreadable files
-    load nothing and are reported under ``unreadable_files``.
+    load nothing and are reported under ``unreadable_files``; of ``large_files``, as refused records.
     """
-    from vocabgap.sources.json_files import as_items, read_envelopes, read_json_lines, unreadable_files
-
-    rows = read_json_lines(spark, path) if json_lines else read_envelopes(spark, path)
-    items, batches = as_items(rows)
-    report = run_ingest(spark, items, batches, table, rejects_path)
-    if not json_lines:
+    report = run_ingest(spark, *file_items(spark, path, json_lines, large_files), table, rejects_path)
+    if not json_lines and not large_files:
         report["unreadable_files"] = [r.file_path for r in unreadable_files(spark, path).collect()]
     return report
+
+
+def load_dump(spark: SparkSession, path: str, table: ResponsesTable, json_lines: bool = False, rejects_path: str | None = None) -> DataFrame:
+    """Load one dump file of any size into ``table`` and return its accepted records with their place in the file.
+
+    The file is a document with a ``responses`` array, or has one record per line. Refused
+    records go to ``rejects_path``. A file with any invalid JSON loads nothing.
+    """
+    loaded = load_into(table, *file_items(spark, path, json_lines, large_files=True), rejects_path)
+    load_report(loaded, table)
+    return loaded.where(F.col("reason").isNull()).select("pos", *ACCEPTED_COLUMNS)

@@ -1,8 +1,8 @@
-"""Delivered answer files: JSON envelopes and JSON Lines, read into item rows.
+"""Delivered answer files: JSON envelopes, read into item rows.
 
 An envelope file is one JSON object whose ``responses`` array holds the
-records. A JSON document cannot be split, so each file is read whole by one
-task (``wholetext``); a load scales by reading many files in parallel. Each
+records. Here each file is read whole by one task (``wholetext``), which suits
+many files of moderate size; ``json_dump`` reads larger ones. Each
 array element becomes one item row ``(file_path, pos, record)`` with the
 element's JSON text, which then goes through the same validation as items
 from the ``answer_items`` table.
@@ -41,14 +41,6 @@ def unreadable_files(spark: SparkSession, path: str) -> DataFrame:
     return docs.where(F.col("doc").isNull() | elements.isNull()).select("file_path")
 
 
-def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path, pos, record`` for JSON Lines files: one record per non-empty line."""
-    raw = spark.read.option("wholetext", "true").text(path)
-    lines = F.split(F.col("value"), "\r?\n")
-    rows = raw.select(F.input_file_name().alias("file_path"), F.posexplode(lines).alias("pos", "record"))
-    return rows.where(F.length(F.trim("record")) > 0).select("file_path", F.col("pos").cast("bigint"), "record")
-
-
 def as_items(files: DataFrame, first_batch_id: int = 1) -> tuple[DataFrame, DataFrame]:
     """Number the files as deliveries: ``(items, batches)`` in the table layouts.
 
