@@ -175,3 +175,26 @@ def test_languages_without_labels_or_texts(spark):
     assert language.identify(nothing, nothing).collect() == []
     rows = language.identify(table(spark, ["some text"]), nothing).collect()
     assert [(r["lang_pred"], r["score"]) for r in rows] == [("und", 0.0)]
+
+
+# Columns named like those that operators add
+
+
+def test_other_columns_pass_through_unchanged(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from vocabgap.llm import quality, sharding, suffix_dedup
+
+    passage = " ".join(f"word{i}" for i in range(40))
+    names = "doc_id long, text string, kept int, starts int, ends int, row string, slot int, shard int, _unfit int, _id int, old_shard int, lang string"
+    rows = [(i, f"start {i} {passage} end {i}", 1, 2, 3, "x", 5, 6, i % 2, 8, 9, "en") for i in range(12)]
+    docs = spark.createDataFrame(rows, names)
+    cut = suffix_dedup.texts_without_repeats(docs)
+    assert cut.columns == docs.columns
+    found = sorted(map(tuple, cut.collect()))
+    assert [r[2:] for r in found] == [r[2:] for r in rows] and found[0][1] == rows[0][1] and len(found[5][1]) < 100
+    placed = sharding.reshard(docs.select("doc_id", "text", (F.col("doc_id") % 2).cast("int").alias("stored_in")), "stored_in", 4)
+    sharding.rewrite_shards(docs, placed, scratch + "/shards")
+    assert spark.read.parquet(scratch + "/shards").where("slot = 5 and _id = 8").count() > 0
+    labels = docs.select("doc_id", "_unfit")
+    assert quality.judge(docs, labels, F.col("_unfit") == 1, ["lang"]).count() == len(rows)

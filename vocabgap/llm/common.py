@@ -68,6 +68,14 @@ def running_total(rows: DataFrame, group: list[str], block: str, order: list[str
 BROADCAST_ROWS = 1_000_000
 
 
-def small_side(df: DataFrame) -> DataFrame:
-    """``df`` marked for broadcasting if it has at most ``BROADCAST_ROWS`` narrow rows; otherwise left to a shuffled join."""
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+# Most bytes of arrays in such a table.
+BROADCAST_BYTES = 64 << 20
+
+
+def small_side(df: DataFrame, *sizes: Column) -> DataFrame:
+    """``df`` marked for broadcasting if it has at most ``BROADCAST_ROWS`` narrow rows; otherwise left to a shuffled join.
+
+    ``sizes`` are the bytes of columns whose length varies; together they may come to ``BROADCAST_BYTES``.
+    """
+    measured = df.agg(F.count("*").alias("rows"), F.coalesce(F.sum(sum(sizes, F.lit(0))), F.lit(0)).alias("bytes")).first()
+    return F.broadcast(df) if measured["rows"] <= BROADCAST_ROWS and measured["bytes"] <= BROADCAST_BYTES else df

@@ -88,7 +88,7 @@ def train(docs: DataFrame, labels: DataFrame, unfit: Column) -> np.ndarray:
         labels.select(F.col("doc_id").alias("_id"), unfit.cast("int").alias("_unfit")).dropna()
         .orderBy(shuffled_key("_id", seed=5), "_id").limit(TRAINING_DOCUMENTS)
     )
-    sample = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("_id", "text", "_unfit").toPandas()
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("_id", "text", "_unfit").toPandas()
     sample = sample.sort_values("_id", kind="stable")
     return fit(sample["text"].tolist(), sample["_unfit"].to_numpy(dtype=float))
 

@@ -119,15 +119,14 @@ def rewrite_shards(docs: DataFrame, placement: DataFrame, path: str) -> list[int
     moved = placement.where("shard != old_shard")
     pairs = moved.select(F.explode(F.array("shard", "old_shard")).alias("shard")).distinct()
     changed = sorted(r["shard"] for r in pairs.collect())
-    new_home = placement.where(F.col("shard").isin(changed)).select(
-        F.col("doc_id").alias("_id"), F.col("shard").alias("_shard"), "slot"
-    )
-    names = [c for c in docs.columns if c != "shard"]
+    new_home = placement.where(F.col("shard").isin(changed)).select("doc_id", "shard", "slot")
+    # Columns travel as one, so that none can clash with those of the placement.
+    rows = docs.select("doc_id", F.struct(*[c for c in docs.columns if c != "shard"]).alias("row"))
     (
-        docs.join(new_home, F.col("doc_id") == F.col("_id"))
-        .repartitionByRange(F.col("_shard"), F.col("slot"))
-        .sortWithinPartitions("_shard", "slot")
-        .select(*[docs[c] for c in names], F.col("_shard").alias("shard"))
+        rows.join(new_home, "doc_id")
+        .repartitionByRange("shard", "slot")
+        .sortWithinPartitions("shard", "slot")
+        .select("row.*", "shard")
         .write.partitionBy("shard").parquet(path)
     )
     return changed

@@ -3,8 +3,10 @@
 Sorting the suffixes of a whole corpus would move every text many times. Here
 each 100-byte string is named by an anchor, a short gram chosen by its content.
 Strings whose anchor occurs once in the corpus cannot repeat and are dropped at
-once. The rest travels as runs: strings that share an anchor, with their text.
-Equal runs are matched as a whole; runs that share an anchor but differ meet in
+once. The rest travels as runs: strings that share an anchor, as a digest without their text.
+Equal runs are matched as a whole. A string shared by different runs has at least 38 of its 76 other
+bytes on one side of the anchor, so only runs that share this much with another are
+compared: their text is cut from the documents, and they meet in
 a shard, where their suffixes are sorted and equal 100-byte strings found. An
 anchor with very many different runs is spread over several shards, whose first
 strings are merged afterwards.
@@ -21,12 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vocabgap.llm.common import small_side
-from vocabgap.llm.suffixes import PASSAGE_BYTES, anchors, equal_passages, merged
+from vocabgap.llm.suffixes import GRAM_BYTES, PASSAGE_BYTES, anchors, equal_passages, merged, passage_hashes
 from vocabgap.operators.staging import written
 
 # Text of a shard on average, and the most runs of one anchor that share a shard.
-SHARD_BYTES = 2 << 20
-SHARD_RUNS = 4_000
+SHARD_BYTES = 1 << 19
+SHARD_RUNS = 1_000
+
+# Two different runs that share a string share its anchor and this many bytes on one side.
+SHARED_SIDE = (PASSAGE_BYTES - GRAM_BYTES) // 2
 
 SPANS = "doc_id long, first long, last long"
 
@@ -70,43 +75,93 @@ def _repeated_runs(docs: DataFrame) -> DataFrame:
     )
 
 
+def _short_digest(data: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "big", signed=True)
+
+
 def _runs(docs: DataFrame) -> DataFrame:
-    """The runs that may repeat: ``anchor``, ``doc_id``, ``first`` and ``last`` (starts of their strings), ``digest`` and ``body``."""
+    """The runs that may repeat: ``anchor``, ``doc_id``, ``first`` and ``last`` (starts of their strings), ``digest``, ``left`` and ``right``.
+
+    ``left`` and ``right`` stand for the anchor with the 38 bytes on that side, and are null if those reach beyond the run.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in batches:
             rows = []
             for doc_id, text, flags in zip(frame["doc_id"], frame["text"], frame["_runs"]):
                 data = _utf8(text)
-                names, first, last = anchors(data)
-                for i in np.flatnonzero(np.unpackbits(np.frombuffer(flags, np.uint8), count=len(names))):
-                    body = data[first[i] : last[i] + PASSAGE_BYTES]
-                    rows.append((names[i], doc_id, first[i], last[i], hashlib.blake2b(body, digest_size=16).digest(), body))
-                if len(rows) > 50_000:
+                names, *places = anchors(data)
+                chosen = np.flatnonzero(np.unpackbits(np.frombuffer(flags, np.uint8), count=len(names)))
+                for name, first, last, at in zip(names[chosen].tolist(), *[p[chosen].tolist() for p in places]):
+                    end, after = last + PASSAGE_BYTES, at + GRAM_BYTES
+                    left = _short_digest(b"<" + data[at - SHARED_SIDE : after]) if at - SHARED_SIDE >= first else None
+                    right = _short_digest(b">" + data[at : after + SHARED_SIDE]) if after + SHARED_SIDE <= end else None
+                    rows.append((name, doc_id, first, last, hashlib.blake2b(data[first:end], digest_size=16).digest(), left, right))
+                if len(rows) > 20_000:
+                    yield table(rows)
+                    rows = []
+            yield table(rows)
+
+    def table(rows: list[tuple]) -> pd.DataFrame:
+        frame = pd.DataFrame(rows, columns=["anchor", "doc_id", "first", "last", "digest", "left", "right"], dtype=object)
+        return frame.astype({"left": "Int64", "right": "Int64"})
+
+    flagged = small_side(_repeated_runs(docs), F.octet_length("_runs"))
+    wanted = docs.join(flagged, F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "_runs")
+    return written(wanted.mapInPandas(cut, f"anchor long, {SPANS}, digest binary, left long, right long"), "passage-runs")
+
+
+def _texts_to_compare(docs: DataFrame, firsts: DataFrame, shard_runs: int) -> DataFrame:
+    """The text of all different runs that may share a string: ``doc_id``, ``first``, ``body``, ``parts`` and ``shard``.
+
+    ``parts`` is the number of shards over which the runs of an anchor are spread.
+    """
+    sides = firsts.select("anchor", "_place", F.explode(F.array("left", "right")).alias("side")).where("side is not null")
+    shared = sides.groupBy("side").agg(F.count("*").alias("_n")).where("_n > 1").select("side")
+    alike = written(sides.join(shared, "side").select("anchor", "_place").distinct(), "runs-to-compare")
+    several = alike.groupBy("anchor").agg(F.ceil(F.count("*") / shard_runs).alias("parts"))
+    shards = max(1, alike.count() * 2 * PASSAGE_BYTES // SHARD_BYTES)
+    shard = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("_place"), F.col("parts"))), F.lit(shards))
+    cuts = written(
+        alike.join(several, "anchor").select("_place.*", "parts", shard.alias("shard"))
+        .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "parts", "shard")).alias("_cuts"))
+        .select(F.col("doc_id").alias("_doc"), *[F.col(f"_cuts.{c}").alias(f"_{c}") for c in ("first", "last", "parts", "shard")]),
+        "texts-to-compare",
+    )
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in batches:
+            rows = []
+            for doc_id, text, *places in frame.itertuples(index=False, name=None):
+                data = _utf8(text)
+                rows.extend((doc_id, first, data[first : last + PASSAGE_BYTES], parts, shard) for first, last, parts, shard in zip(*places))
+                if len(rows) > 20_000:
                     yield pd.DataFrame(rows, columns=columns)
                     rows = []
             yield pd.DataFrame(rows, columns=columns)
 
-    columns = ["anchor", "doc_id", "first", "last", "digest", "body"]
-    wanted = docs.join(small_side(_repeated_runs(docs)), F.col("doc_id") == F.col("_doc")).select("doc_id", "text", "_runs")
-    return written(wanted.mapInPandas(cut, f"anchor long, {SPANS}, digest binary, body binary"), "passage-runs")
+    columns = ["doc_id", "first", "body", "parts", "shard"]
+    joined = docs.select("doc_id", "text").join(small_side(cuts, 32 * F.size("_first")), F.col("doc_id") == F.col("_doc"))
+    return joined.select("doc_id", "text", "_first", "_last", "_parts", "_shard").mapInPandas(cut, "doc_id long, first long, body binary, parts long, shard long")
 
 
 def _within_shards(runs: DataFrame) -> DataFrame:
-    """Compares different runs with the same anchor (``anchor``, ``doc_id``, ``first``, ``body``, ``parts``).
+    """Compares different runs with the same anchor (``doc_id``, ``first``, ``body``, ``parts`` and ``shard``).
 
     Returns spans of starts (``doc_id``, ``first``, ``last``) whose strings occur
-    earlier in their shard, without ``digest``; and, for anchors spread over several
-    shards, each remaining string with its ``digest``.
+    earlier in their shard, without hashes; and, for anchors spread over several
+    shards, each remaining string with its hashes ``a`` and ``b``.
     """
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         lengths = frame["body"].map(len).to_numpy()
-        group = equal_passages(b"".join(frame["body"]))
+        text = b"".join(frame["body"])
+        group = equal_passages(text)
         counts = lengths - PASSAGE_BYTES + 1
         owner = np.repeat(np.arange(len(frame)), counts)
         within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        group = group[np.repeat(np.cumsum(lengths) - lengths, counts) + within]
+        places = np.repeat(np.cumsum(lengths) - lengths, counts) + within
+        group = group[places]
         doc, start = frame["doc_id"].to_numpy()[owner], frame["first"].to_numpy()[owner] + within
         order = np.lexsort((start, doc, group))
         repeats = np.zeros(len(order), dtype=bool)
@@ -114,15 +169,15 @@ def _within_shards(runs: DataFrame) -> DataFrame:
         hit = np.flatnonzero(repeats)
         breaks = np.append(True, (np.diff(hit) != 1) | (np.diff(owner[hit]) != 0)) if len(hit) else np.zeros(0, bool)
         ends = np.append(np.flatnonzero(breaks)[1:] - 1, len(hit) - 1) if len(hit) else np.zeros(0, int)
-        spans = pd.DataFrame({"doc_id": doc[hit[breaks]], "first": start[hit[breaks]], "last": start[hit[ends]], "digest": None})
+        spans = pd.DataFrame({"doc_id": doc[hit[breaks]], "first": start[hit[breaks]], "last": start[hit[ends]]}).assign(a=None, b=None)
         spread = np.flatnonzero(~repeats & (frame["parts"].to_numpy()[owner] > 1))
-        bodies = frame["body"].tolist()
-        strings = [bodies[owner[i]][within[i] : within[i] + PASSAGE_BYTES] for i in spread]
-        digests = [hashlib.blake2b(s, digest_size=16).digest() for s in strings]
-        left = pd.DataFrame({"doc_id": doc[spread], "first": start[spread], "last": start[spread], "digest": digests})
-        return pd.concat([spans, left]) if len(left) else spans
+        if not len(spread):
+            return spans
+        a, b = passage_hashes(np.frombuffer(text, dtype=np.uint8))[:, places[spread]]
+        left = pd.DataFrame({"doc_id": doc[spread], "first": start[spread], "last": start[spread], "a": a, "b": b})
+        return pd.concat([spans.astype({"a": "Int64", "b": "Int64"}), left.astype({"a": "Int64", "b": "Int64"})])
 
-    return runs.groupBy("shard").applyInPandas(compare, f"{SPANS}, digest binary")
+    return runs.groupBy("shard").applyInPandas(compare, f"{SPANS}, a long, b long")
 
 
 def repeated_spans(docs: DataFrame, shard_runs: int = SHARD_RUNS) -> DataFrame:
@@ -133,37 +188,21 @@ def repeated_spans(docs: DataFrame, shard_runs: int = SHARD_RUNS) -> DataFrame:
     """
     runs = _runs(docs)
     place = F.struct("doc_id", "first")
-    firsts = runs.groupBy("anchor", "digest").agg(F.min(place).alias("_place"), F.count("*").alias("_copies"))
-    firsts = written(firsts, "distinct-runs")
-    copied = firsts.where("_copies > 1").select(F.col("digest").alias("_digest"), "_place")
+    firsts = written(runs.groupBy("anchor", "digest").agg(
+        F.min(F.struct("doc_id", "first", "last")).alias("_place"), F.count("*").alias("_copies"),
+        F.any_value("left").alias("left"), F.any_value("right").alias("right"),
+    ), "distinct-runs")
+    copied = firsts.where("_copies > 1").select(F.col("digest").alias("_digest"), F.struct("_place.doc_id", "_place.first").alias("_place"))
     whole = (
         runs.select("doc_id", "first", "last", "digest").join(copied, F.col("digest") == F.col("_digest"))
         .where(place != F.col("_place")).select("doc_id", "first", "last")
     )
-    # Only anchors with several different runs need their text compared.
-    several = (
-        firsts.groupBy("anchor").agg(F.count("*").alias("_different")).where("_different > 1")
-        .select(F.col("anchor").alias("_anchor"), F.ceil(F.col("_different") / shard_runs).alias("parts"))
-    )
-    chosen = written(
-        firsts.join(several, F.col("anchor") == F.col("_anchor")).select(F.col("_place.doc_id").alias("_d"), F.col("_place.first").alias("_f"), "parts"),
-        "runs-to-compare",
-    )
-    shards = max(1, chosen.count() * 2 * PASSAGE_BYTES // SHARD_BYTES)
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    texts = (
-        runs.join(small_side(chosen), (F.col("doc_id") == F.col("_d")) & (F.col("first") == F.col("_f")))
-        .select("doc_id", "first", "body", "parts", F.pmod(F.xxhash64("anchor", part), F.lit(shards)).alias("shard"))
-    )
-    compared = written(_within_shards(texts), "shard-matches")
+    compared = written(_within_shards(_texts_to_compare(docs, firsts, shard_runs)), "shard-matches")
     # Strings of anchors that lie in several shards: all but the first of each are repeats.
-    strings = compared.where("digest is not null")
-    least = strings.groupBy("digest").agg(F.min(place).alias("_place"), F.count("*").alias("_n")).where("_n > 1")
-    across = (
-        strings.join(least.withColumnRenamed("digest", "_digest"), F.col("digest") == F.col("_digest"))
-        .where(place != F.col("_place")).select("doc_id", "first", "last")
-    )
-    spans = whole.unionByName(compared.where("digest is null").select("doc_id", "first", "last")).unionByName(across)
+    strings = compared.where("a is not null")
+    least = strings.groupBy("a", "b").agg(F.min(place).alias("_place"), F.count("*").alias("_n")).where("_n > 1")
+    across = strings.join(least, ["a", "b"]).where(place != F.col("_place")).select("doc_id", "first", "last")
+    spans = whole.unionByName(compared.where("a is null").select("doc_id", "first", "last")).unionByName(across)
 
     @F.pandas_udf("starts array<long>, ends array<long>")
     def union(found: pd.Series) -> pd.DataFrame:
@@ -180,7 +219,8 @@ def repeated_spans(docs: DataFrame, shard_runs: int = SHARD_RUNS) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` with ``kept`` (binary: its UTF-8 text without repeated passages), ``starts`` and ``ends``.
 
-    ``docs`` has ``doc_id`` (unique, long) and ``text``; other columns are passed on.
+    ``docs`` has ``doc_id`` (unique, long) and ``text``; other columns are passed on, except for those
+    that have the name of a new one.
     ``starts`` and ``ends`` are the removed byte spans, empty if there are none. Null
     and short texts are kept whole (null as empty). An empty table gives no rows.
     """
@@ -197,9 +237,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return pd.Series(kept, dtype=object)
 
     none: Column = F.array().cast("array<long>")
-    joined = docs.join(small_side(repeated_spans(docs)), F.col("doc_id") == F.col("_doc"), "left")
+    joined = docs.join(small_side(repeated_spans(docs), 16 * F.size("_starts")), F.col("doc_id") == F.col("_doc"), "left")
     return joined.select(
-        *[docs[c] for c in docs.columns], rest(docs["text"], "_starts", "_ends").alias("kept"),
+        *[docs[c] for c in docs.columns if c not in ("kept", "starts", "ends")], rest(docs["text"], "_starts", "_ends").alias("kept"),
         F.coalesce("_starts", none).alias("starts"), F.coalesce("_ends", none).alias("ends"),
     )
 
@@ -211,6 +251,7 @@ def texts_without_repeats(docs: DataFrame) -> DataFrame:
     def decoded(kept: pd.Series) -> pd.Series:
         return kept.map(lambda data: bytes(data).decode("utf-8", "ignore"))
 
-    cut = without_repeats(docs)
+    # Other columns travel as one, so that none can clash with a new name.
+    cut = without_repeats(docs.select("doc_id", "text", F.struct("doc_id", *[c for c in docs.columns if c not in ("doc_id", "text")]).alias("row")))
     text = F.when(F.col("text").isNotNull(), decoded("kept")).alias("text")
-    return cut.select(*[text if c == "text" else F.col(c) for c in docs.columns])
+    return cut.select(*[text if c == "text" else F.col(f"row.`{c}`") for c in docs.columns])

@@ -12,6 +12,7 @@ GRAMS = PASSAGE_BYTES - GRAM_BYTES + 1
 _random = np.random.default_rng(19990401)
 _BYTE_VALUES = _random.integers(1, 2**63, 256, dtype=np.uint64)
 _ODD = _random.integers(1, 2**63, 5, dtype=np.uint64) | np.uint64(1)
+_PAIR = _random.integers(1, 2**63, 2, dtype=np.uint64) | np.uint64(1)
 _HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 
 
@@ -25,8 +26,22 @@ def _gram_hashes(data: np.ndarray) -> np.ndarray:
     return grams ^ (grams >> np.uint64(32))
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, first and last starts of the anchored runs of ``text``.
+def passage_hashes(data: np.ndarray) -> np.ndarray:
+    """Two hashes, as signed numbers, of the 100 bytes that start at each place."""
+    found = []
+    for factor in _PAIR:
+        long, width = _BYTE_VALUES[data], 1
+        while width < 64:
+            long = (long[:-width] * factor) ^ (long[width:] + (long[width:] >> np.uint64(29)))
+            width, factor = 2 * width, factor * factor + np.uint64(2)
+        # The last 64 bytes overlap the first.
+        mixed = (long[: len(data) - PASSAGE_BYTES + 1] * factor) ^ long[PASSAGE_BYTES - 64 :]
+        found.append(((mixed ^ (mixed >> np.uint64(32))) * factor).view(np.int64))
+    return np.stack(found)
+
+
+def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the anchors of ``text``, first and last starts of their runs, and the anchors' places.
 
     The anchor of a 100-byte string is its 24-byte gram of least hash, the first
     one among equals, so equal strings have equal anchors at the same place.
@@ -34,7 +49,7 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """
     data = np.frombuffer(text, dtype=np.uint8)
     if len(data) < PASSAGE_BYTES:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return (np.zeros(0, np.int64),) * 4
     hashes = _gram_hashes(data)
     least = (hashes & _HIGH_HALF) | np.arange(len(hashes), dtype=np.uint64)
     width = 1
@@ -45,7 +60,7 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     at = (least & ~_HIGH_HALF).astype(np.int64)
     first = np.flatnonzero(np.diff(at, prepend=-1))
     last = np.append(first[1:], len(at)) - 1
-    return hashes[at[first]].view(np.int64), first, last
+    return hashes[at[first]].view(np.int64), first, last, at[first]
 
 
 def equal_passages(text: bytes) -> np.ndarray:
