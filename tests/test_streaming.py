@@ -170,3 +170,13 @@ def test_report_per_micro_batch_is_the_same_with_and_without_a_stop(spark, scrat
     single = [(0, 1, 0, 0, 1), (1, 0, 0, 1, 2), (2, 0, 1, 0, 3), (3, 1, 0, 0, 4), (4, 1, 0, 0, 4)]
     assert rows(stopped, 1) == rows(straight, 1) == single
     assert rows(stopped, 2) == rows(straight, 2) == [(0, 1, 0, 1, 2), (1, 1, 1, 0, 4), (2, 1, 0, 0, 4)]
+
+
+def test_event_times_outside_the_calendar_are_missing(spark):
+    from pyspark.sql import functions as F
+
+    from vocabgap.streaming.event_time import event_time
+
+    values = [0, 1_700_000_000, 1_700_000_000_000, 1_700_000_000_000_000_000, -(1 << 62), (1 << 63) - 1, None]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, ts long").select("i", F.year(event_time(F.col("ts"))).alias("year"))
+    assert [r["year"] for r in sorted(rows.collect())] == [1970, 2023, 2023, None, None, None, None]
