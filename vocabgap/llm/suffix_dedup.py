@@ -68,7 +68,7 @@ def _repeated_runs(docs: DataFrame) -> DataFrame:
     def bits(runs: pd.Series) -> pd.Series:
         return pd.Series([np.packbits(np.bincount(r).astype(bool)).tobytes() for r in runs], dtype=object)
 
-    found = rows.join(small_side(again), F.col("anchor") == F.col("_again")).select("doc_id", "run")
+    found = rows.join(again, F.col("anchor") == F.col("_again")).select("doc_id", "run")
     return written(
         found.groupBy("doc_id").agg(F.collect_list("run").alias("runs")).select(F.col("doc_id").alias("_doc"), bits("runs").alias("_runs")),
         "repeated-runs",
