@@ -198,3 +198,34 @@ def test_other_columns_pass_through_unchanged(spark, scratch):
     assert spark.read.parquet(scratch + "/shards").where("slot = 5 and _id = 8").count() > 0
     labels = docs.select("doc_id", "_unfit")
     assert quality.judge(docs, labels, F.col("_unfit") == 1, ["lang"]).count() == len(rows)
+
+
+# Pages that never end a tag
+
+
+@pytest.mark.parametrize("page", ["<a " * 300_000, '<a "' * 250_000 + '"', "<!x " * 200_000, "<div>" * 100_000 + "</p>" * 100_000, "<p>same</p>" * 40_000])
+def test_odd_pages_take_seconds(page):
+    import time
+
+    from vocabgap.llm import html_text
+
+    start = time.monotonic()
+    lines = html_text.page_lines(page)
+    html_text.without_template(lines, lines)
+    assert time.monotonic() - start < 10
+
+
+def test_shared_lines_are_a_longest_common_sequence():
+    from vocabgap.llm import html_text
+
+    rng = random.Random(8)
+    for _ in range(300):
+        a, b = rng.sample("abcdefghij", 7), rng.sample("abcdefghij", 7)
+        longest = [[0] * 8 for _ in range(8)]
+        for i in range(7):
+            for j in range(7):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if a[i] == b[j] else max(longest[i][j + 1], longest[i + 1][j])
+        shared = sorted(html_text.shared_lines(a, b))
+        at = [b.index(a[i]) for i in shared]
+        assert len(shared) == longest[7][7] and at == sorted(at)
+    assert html_text.shared_lines(["x"] * 3, ["x"] * 2) == {0, 1} and html_text.shared_lines([], ["x"]) == set()

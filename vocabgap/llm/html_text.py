@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from difflib import SequenceMatcher
 from itertools import groupby
 
 import pandas as pd
@@ -53,7 +54,10 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 # A start tag of the first kind ends an open element of the second kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+# A whole tag. Nothing in it is tried twice.
+TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>\"']*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>")
+TAG_START = re.compile(r"<(?:(!--)|[!?]|/?[a-zA-Z])")
+UNQUOTED_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
 ATTRIBUTE = re.compile(r"([a-zA-Z-]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 NAME_PARTS = re.compile(r"[^a-z0-9]+")
 
@@ -118,16 +122,46 @@ def _place(outer: str, framing: str | None, content: str | None) -> str:
     return content if content and not in_article else outer
 
 
+class _Tags:
+    """Finds the tags of a page one after another, in time that grows with its length.
+
+    A tag that never ends is text. It was read to the end of the page to find out, so from then on
+    a tag ends at the next bracket, quoted or not.
+    """
+
+    def __init__(self, source: str):
+        self.source, self.tag = source, TAG
+
+    def after(self, at: int) -> tuple[int, int, str, str, str] | None:
+        """Start, end, slash, name and attributes of the next tag; comments and declarations have no name."""
+        while found := TAG_START.search(self.source, at):
+            start = found.start()
+            if found[1]:
+                end = self.source.find("-->", found.end())
+                return start, end + 3 if end >= 0 else len(self.source), "", "", ""
+            if self.source[start + 1] in "!?" or self.tag is UNQUOTED_TAG:
+                end = self.source.find(">", start)
+                if end < 0:
+                    return None
+                if self.source[start + 1] in "!?":
+                    return start, end + 1, "", "", ""
+            if whole := self.tag.match(self.source, start):
+                return start, whole.end(), whole[1], whole[2].lower(), whole[3]
+            self.tag, at = UNQUOTED_TAG, start + 1
+        return None
+
+
 def page_lines(source: str | None) -> Lines:
     """The text lines of an HTML page, one for each block, white space collapsed and references decoded."""
     source = source or ""
     lines, pieces, at = Lines(), [], 0
     stack: list[tuple[str, str]] = []  # open elements and the place that their text has
-    place = "open"
-    while found := TAG.search(source, at):
-        pieces.append(source[at : found.start()])
-        at = found.end()
-        closing, tag, attributes = found.group(1), (found.group(2) or "").lower(), found.group(3)
+    opened: Counter[str] = Counter()
+    place, tags = "open", _Tags(source)
+    while found := tags.after(at):
+        start, end, closing, tag, attributes = found
+        pieces.append(source[at:start])
+        at = end
         if not tag:
             continue
         if tag not in INLINE | UNREAD:
@@ -136,18 +170,20 @@ def page_lines(source: str | None) -> Lines:
         elif tag == "br":
             pieces.append(" ")
         if closing:
-            if any(tag == name for name, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
+            while opened[tag]:
+                name = stack.pop()[0]
+                opened[name] -= 1
+                if name == tag:
+                    break
         elif tag in UNREAD:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(source, at)
             at = end.end() if end else len(source)
             continue
         elif tag not in VOID and not (attributes or "").endswith("/"):
             if tag not in INLINE and stack and stack[-1][0] == "p":
-                stack.pop()
+                opened[stack.pop()[0]] -= 1
             while stack and stack[-1][0] in ENDS.get(tag, ()):
-                stack.pop()
+                opened[stack.pop()[0]] -= 1
             outer = stack[-1][1] if stack else "open"
             is_main = tag == "main" or "main" in re.findall(r"role\s*=\s*[\"']?(\w+)", attributes or "")
             content = "article" if tag == "article" else "main" if is_main else None
@@ -156,6 +192,7 @@ def page_lines(source: str | None) -> Lines:
                 lines.add(pieces, place)
                 pieces = []
             stack.append((tag, inner))
+            opened[tag] += 1
         now = stack[-1][1] if stack else "open"
         if now != place:
             lines.add(pieces, place)
@@ -164,6 +201,33 @@ def page_lines(source: str | None) -> Lines:
     return lines
 
 
+def shared_lines(page: list[str], neighbour: list[str]) -> set[int]:
+    """Places of the lines of ``page`` in a longest sequence that both pages have in the same order.
+
+    The n-th copy of a line can only meet its n-th copy on the other page, so the
+    longest common subsequence is a longest rising one, found in one pass.
+    """
+    copies: Counter[str] = Counter()
+    places = {}
+    for j, line in enumerate(neighbour):
+        places[line, copies[line]] = j
+        copies[line] += 1
+    copies.clear()
+    ends, last, before = [], [], {}
+    for i, line in enumerate(page):
+        j = places.get((line, copies[line]))
+        copies[line] += 1
+        if j is not None:
+            length = bisect_left(ends, j)
+            before[i] = last[length - 1] if length else None
+            ends[length : length + 1], last[length : length + 1] = [j], [i]
+    shared, i = set(), last[-1] if last else None
+    while i is not None:
+        shared.add(i)
+        i = before[i]
+    return shared
+
+
 def without_template(page: Lines, neighbour: Lines | None) -> list[str]:
     """The lines of ``page`` that are its main text, given the page next to it."""
     if "article" in page.place:
@@ -171,9 +235,8 @@ def without_template(page: Lines, neighbour: Lines | None) -> list[str]:
     else:
         wanted = {"main" if "main" in page.place else "open", "wrapped"}
     shared: set[int] = set()
-    if neighbour is not None:
-        matcher = SequenceMatcher(None, page.text, neighbour.text, autojunk=False)
-        shared = {i for a, _, n in matcher.get_matching_blocks() for i in range(a, a + n) if page.place[i] == "open"}
+    if neighbour is not None and "open" in wanted:
+        shared = {i for i in shared_lines(page.text, neighbour.text) if page.place[i] == "open"}
         if len(shared) > COPY_SHARE * page.place.count("open"):
             shared = set()
     return [line for i, (line, place) in enumerate(zip(page.text, page.place)) if place in wanted and i not in shared]
