@@ -27,6 +27,7 @@ from vocabgap.operators.ingest import (
     first_deliveries,
     parse_items,
 )
+from vocabgap.operators.staging import written
 from vocabgap.session import work_path
 from vocabgap.sources.fs import list_dirs, path_exists
 from vocabgap.sources.json_dump import read_large_envelopes, read_record_lines
@@ -48,12 +49,12 @@ def load_items(items: DataFrame, batches: DataFrame, base_id, parse_once: bool =
 
     Finding malformed deliveries needs every record's parse twice in one plan
     (per record, and aggregated per delivery). With ``parse_once`` the parsed
-    items are checkpointed first, so each record is parsed once; jobs that
+    items are written first, so each record is parsed once; jobs that
     write their result use it.
     """
     parsed = parse_items(items)
     if parse_once:
-        parsed = parsed.checkpoint(eager=True)
+        parsed = written(parsed, "parsed-items")
     return assign_ids(apply_malformed_files(parsed), batch_offsets(items, batches), base_id)
 
 
@@ -162,10 +163,10 @@ def load_into(table: ResponsesTable, items: DataFrame, batches: DataFrame, rejec
 
     Creates the table if absent, appends accepted rows with ids above its largest
     id, and writes refused records with their reasons to ``rejects_path``. The
-    validated items are checkpointed once, so that all of this and any report share one parse.
+    validated items are written once, so that all of this and any report share one parse.
     """
     table.create_if_absent()
-    loaded = load_items(items, batches, table.max_id(), parse_once=True).checkpoint(eager=True)
+    loaded = written(load_items(items, batches, table.max_id(), parse_once=True), "loaded-items")
     table.append(loaded.where(F.col("reason").isNull()))
     if rejects_path:
         loaded.where(F.col("reason").isNotNull()).select("batch_id", "pos", "reason").write.parquet(rejects_path)
@@ -299,16 +300,16 @@ def run_ingest_resume(spark: SparkSession, items: DataFrame, batches: DataFrame,
         ranges = sorted(
             r["b"] for r in todo.select(F.floor(F.col("batch_id") / batches_per_commit).alias("b")).distinct().collect()
         )
-    written = 0
+    commits = 0
     for block in ranges:
-        if max_commits is not None and written >= max_commits:
+        if max_commits is not None and commits >= max_commits:
             break
         chosen = todo if block is None else todo.where(F.floor(F.col("batch_id") / batches_per_commit) == block)
         part = items.join(chosen, "batch_id", "left_semi")
         loaded = assign_ids(validated_items(part), offsets, F.lit(base_id))
         ledger.write(loaded, chosen, f"commit={uuid.uuid4().hex}")
-        written += 1
-    return written
+        commits += 1
+    return commits
 
 
 def ingest_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
