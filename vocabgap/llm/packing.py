@@ -11,29 +11,34 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from vocabgap.operators.staging import written
 
+from vocabgap.operators.staging import written
 
 SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 32
 END_OF_DOCUMENT = 2
 
-# Words whose ids a Python worker remembers (about 200 bytes each); the memory is emptied when full.
+# Words that a Python worker remembers in each of two generations (about 200 bytes a word).
 REMEMBERED_WORDS = 1_000_000
 
 # Python counts these separators as white space; tokenizers read them as characters of the text.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 SPACED_WORD = re.compile(r"[\S\x1c-\x1f]+")
 
+# Letters of a word that normalising can only turn to lower case, one by one.
+LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+LATIN_WORD = re.compile(f"[{LATIN_LETTERS}]+")
+
 
 def spaced_words(text: str) -> list[str]:
     """The parts of ``text`` between white space as a tokenizer knows it (Unicode's White_Space)."""
@@ -44,13 +49,49 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+class WordIds(dict):
+    """Token ids of words, each encoded when it is first asked for.
+
+    Words of Latin letters go straight to the tokenizer's model; marks after
+    them are looked up apart, since the tokenizer never joins the two. All others pass
+    through the whole tokenizer. When ``limit`` words are held they become the
+    older generation, from which words still in use come back; the rest are forgotten.
+    """
+
+    def __init__(self, tokenizer, limit: int = REMEMBERED_WORDS):
+        super().__init__()
+        self.tokenizer, self.model, self.limit = tokenizer, tokenizer.model, limit
+        self.older: dict[str, bytes] = {}
+        letters = (chr(c) for c in range(0xC0, 0x100) if LATIN_WORD.match(chr(c)))
+        self.spelling = str.maketrans({c: tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters})
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self._encode(word)
+        if len(self) >= self.limit:
+            self.older = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def _encode(self, word: str) -> bytes:
+        letters = word.rstrip(string.punctuation)
+        if LATIN_WORD.fullmatch(letters):
+            if len(letters) < len(word):
+                return self[letters] + self[word[len(letters) :]]
+            if not word.islower():
+                return self[word.lower()]
+            spelt = word if word.isascii() else word.translate(self.spelling)
+            return _packed([token.id for token in self.model.tokenize(spelt)])
+        return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+
+
 class WordTokenizer:
-    """Token ids of texts, as little-endian 4-byte integers, for a tokenizer that drops white space.
+    """Token ids of texts, as little-endian 4-byte integers, for a tokenizer that drops white space and letter case.
 
     Such a tokenizer never joins characters across white space, so each distinct
-    word is encoded once and remembered. A full stop or comma after an ASCII letter
-    or digit is always a token of its own and is split off first. Other letters may
-    normalise to a letter and a mark, which joins the stop, so their words stay whole.
+    word is encoded once and remembered.
     """
 
     def __init__(self, path: str):
@@ -58,29 +99,13 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.ids: dict[str, bytes] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.ids) + len(words) > REMEMBERED_WORDS:
-            self.ids.clear()
-        stems = {w: (w[:-1], w[-1]) for w in words if w[-1] in ",." and w[-2:-1].isascii() and w[-2:-1].isalnum()}
-        plain = list(((words - stems.keys()) | {part for pair in stems.values() for part in pair}) - self.ids.keys())
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)]
-        self.ids.update((w, _packed(ids)) for w, ids in zip(plain, encoded))
-        self.ids.update((w, self.ids[stem] + self.ids[mark]) for w, (stem, mark) in stems.items())
-
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        self.ids = WordIds(self.tokenizer)
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """Ids of each text (null: none) followed by the end-of-document id."""
         end = _packed([END_OF_DOCUMENT])
-        for first in range(0, len(texts), 256):
-            split = [spaced_words(text or "") for text in texts[first : first + 256]]
-            # All words of these texts are looked up again, since learning may empty the memory.
-            words = set().union(*split)
-            new = words - self.ids.keys()
-            if new:
-                self._learn(new if len(self.ids) + len(new) <= REMEMBERED_WORDS else words)
-            for text in split:
-                yield b"".join([self.ids[w] for w in text]) + end
+        for text in texts:
+            yield b"".join(map(self.ids.__getitem__, spaced_words(text or ""))) + end
 
 
 @lru_cache(maxsize=1)
