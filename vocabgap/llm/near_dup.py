@@ -4,9 +4,10 @@ Documents walk down independent trees. At each node they branch by a minwise
 token of their shingle set: two sets take the same branch as often as they
 overlap, so similar documents stay together and others part soon. Nodes with few
 documents are compared exhaustively; larger ones branch again, twice, to make up
-for similar documents that part. Enough trees find practically every pair: one at
-the threshold is missed about twice in a million. Links are confirmed on the full
-sets, so none is false.
+for similar documents that part. Enough trees find practically every pair. They share
+the tokens of one signature, so their chances are not independent: by calculation, a pair
+exactly at the threshold is missed about once in 70,000 times where nodes branch once more, and once in
+12,000 where they branch three times more. Links are confirmed on the full sets, so none is false.
 
 Large groups of copies never yield all their pairs. Equal sets are joined first.
 Then every node's documents are compared with two of them, and the links found are
