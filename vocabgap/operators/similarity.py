@@ -1,6 +1,6 @@
 """Near-duplicate answers: shared rare words, exact verification, connected components.
 
-Every step is a built-in expression, join or aggregation:
+Sets are compared in numpy inside tasks; all else is built-in expressions, joins and aggregations:
 
 * an answer's *set* is its distinct kept words, sorted;
 * answers with the same set are linked to one representative per set (a star,
@@ -8,7 +8,8 @@ Every step is a built-in expression, join or aggregation:
 * the words of each distinct set are ordered from the rarest to the most common.
   Two sets of similarity 0.8 or more share at least four fifths of the words of
   each, so they always share one of the first ``floor(n / 5) + 1`` words of each
-  (n: the set's size). Sets that do are candidates, and no link is missed;
+  (n: the set's size). Sets that do are compared by size and by a sketch of a few
+  bytes, which never rules out a similar pair, so no link is missed;
 * every candidate is verified exactly (``array_intersect``), so no reported
   pair is below the threshold.
 
@@ -18,6 +19,10 @@ Node numbers order answers by (id, corpus) with human before llm:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +36,10 @@ ALIKE, OF = 4, 5
 THRESHOLD = ALIKE / OF
 MIN_WORDS = 5
 
+# Most sets under one word that a task compares with each other, and the filed sets of a task on average.
+GROUP_ROWS = 20_000
+SHARD_ROWS = 100_000
+
 
 def node_of(id_col: Column, corpus_col: Column) -> Column:
     """Node number of an answer: ``2 * id``, plus one for the llm answer."""
@@ -57,38 +66,104 @@ def answer_sets(answer_rows: DataFrame, stops: Stopwords, min_words: int = MIN_W
     )
 
 
-def set_representatives(sets: DataFrame) -> DataFrame:
-    """``node, rep``: each answer and the smallest node with the same set."""
-    reps = sets.groupBy("s").agg(F.min("node").alias("rep"))
-    return sets.join(reps, "s").select("node", "rep")
-
-
 def rare_words(sets: DataFrame) -> DataFrame:
-    """``node, n, word, after``: the rarest words of each set that a similar set must share one of.
+    """``node, n, s, rare``: each set with its rarest words, of which a similar set must share one.
 
-    ``n`` is the set's size and ``after`` how many of its words are more common than ``word``.
+    ``n`` is the set's size and ``s`` its words. ``rare`` has each ``word`` and how many of the set's words come ``after`` it.
     """
     in_sets = sets.select("node", F.explode("s").alias("word"))
-    uses = in_sets.groupBy("word").agg(F.count("*").alias("uses"))
+    uses = written(in_sets.groupBy("word").agg(F.count("*").alias("uses")), "set-word-uses")
     ordered = in_sets.join(uses, "word").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("uses", "word"))).alias("s"))
     n = F.size("s")
     first = F.slice("s", F.lit(1), F.floor(n * (OF - ALIKE) / OF).cast("int") + 1)
-    return ordered.select("node", n.alias("n"), F.posexplode(first).alias("at", "w")).select(
-        "node", "n", F.col("w.word").alias("word"), (F.col("n") - F.col("at") - 1).alias("after")
+    rare = F.transform(first, lambda w, at: F.struct(w["word"].alias("word"), (n - at - 1).alias("after")))
+    return ordered.select("node", n.alias("n"), F.col("s.word").alias("s"), rare.alias("rare"))
+
+
+def parity_sketch(hashes: pd.Series, bits: pd.Series) -> pd.Series:
+    """``2 ** bits`` bits per set: which places an odd number of its word hashes fall on.
+
+    A word that only one of two sets has changes one bit, so sketches differ in no more bits than their sets in words.
+    """
+    return pd.Series(
+        [np.packbits(np.bincount(h & ((1 << b) - 1), minlength=1 << b) % 2 == 1).tobytes() for h, b in zip(hashes, bits)], dtype=object
     )
 
 
-def candidate_pairs(rare: DataFrame) -> DataFrame:
-    """``a, b`` (a < b): sets that share a rare word and may be similar.
+def _filed_sets(sets: DataFrame) -> DataFrame:
+    """``key, node, n, after, own, sketch``: each set under its rare words, together with sets of about its size.
 
-    The first word that two sets share leaves room for at most the words after it,
-    which rules out most pairs before their sets are compared.
+    Sizes from one power of two to the next are filed together. Sets that are similar to a
+    larger size are filed there too, not as its ``own``.
+    """
+    sized = rare_words(sets).withColumn("bits", F.length(F.bin("n")))
+    reaches_next = F.col("n") * OF >= F.pow(F.lit(2), "bits") * ALIKE
+    sizes = F.when(reaches_next, F.array(F.col("bits"), F.col("bits") + 1)).otherwise(F.array("bits"))
+    hashes = F.transform("s", lambda w: F.xxhash64(w))
+    return sized.withColumn("size", F.explode(sizes)).select(
+        "node", "n", (F.col("size") == F.col("bits")).alias("own"), "size",
+        F.pandas_udf(parity_sketch, "binary")(hashes, F.greatest("size", F.lit(6))).alias("sketch"), F.explode("rare").alias("w"),
+    ).select(F.xxhash64("w.word", "size").alias("key"), "node", "n", "w.after", "own", "sketch")
+
+
+def _close_sketches(n: np.ndarray, sketches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places ``i < j`` of sets, sorted by size ``n``, whose sizes and sketches allow the similarity."""
+    both = ALIKE + OF
+    for start in range(0, len(n), 64):
+        rows = slice(start, start + 64)
+        largest = n[rows][-1]
+        end = np.searchsorted(n, largest * OF // ALIKE, side="right")
+        for left in range(start, end, 4096):
+            columns = slice(left, min(left + 4096, end))
+            apart = np.bitwise_count(sketches[rows, None, 0] ^ sketches[None, columns, 0])
+            for k in range(1, sketches.shape[1]):
+                apart = apart.astype(np.int32) if k == 1 else apart
+                apart += np.bitwise_count(sketches[rows, None, k] ^ sketches[None, columns, k])
+            most = (n[columns] + largest) * (OF - ALIKE) // both
+            i, j = np.nonzero(apart <= most.astype(np.int32 if sketches.shape[1] > 1 else np.uint8))
+            yield i + start, j + left
+
+
+def _candidates(filed: pd.DataFrame) -> pd.DataFrame:
+    """``a, b`` (a < b) for all sets filed under the same key and cell that may be similar."""
+    filed = filed.sort_values(["key", "cell", "n"], kind="stable")
+    node, n, after, own, block = (filed[c].to_numpy() for c in ("node", "n", "after", "own", "block"))
+    key, cell = filed["key"].to_numpy(), filed["cell"].to_numpy()
+    edges = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (cell[1:] != cell[:-1]), True])
+    found = [np.empty((0, 2), dtype=np.int64)]
+    for first, last in zip(edges[:-1], edges[1:]):
+        if last - first < 2:
+            continue
+        sketches = np.frombuffer(b"".join(filed["sketch"].iloc[first:last]), dtype=np.uint64).reshape(last - first, -1)
+        across = filed["across"].iloc[first]
+        for i, j in _close_sketches(n[first:last], sketches):
+            i, j = i + first, j + first
+            # The first word that two sets share leaves room for at most the words after it.
+            enough = (np.minimum(after[i], after[j]) + 1) * (ALIKE + OF) >= (n[i] + n[j]) * ALIKE
+            chosen = (i < j) & enough & (own[i] | own[j]) & ((block[i] != block[j]) | (not across))
+            found.append(np.sort(np.column_stack((node[i[chosen]], node[j[chosen]])), axis=1))
+    return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+
+
+def candidate_pairs(sets: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """``a, b`` (a < b): sets that share a rare word and may be similar, by their sizes and sketches.
+
+    Sets are compared inside tasks, and only pairs that pass leave them. A word with more than
+    ``group_rows`` sets is cut into blocks, and each two blocks meet in a cell of their own.
     """
-    left = rare.select(F.col("node").alias("a"), F.col("n").alias("na"), "word", F.col("after").alias("after_a"))
-    right = rare.select(F.col("node").alias("b"), F.col("n").alias("nb"), "word", F.col("after").alias("after_b"))
-    most_shared = F.least("after_a", "after_b") + 1
-    enough = most_shared * (ALIKE + OF) >= (F.col("na") + F.col("nb")) * ALIKE
-    return left.join(right, "word").where((F.col("a") < F.col("b")) & enough).select("a", "b").distinct()
+    filed = written(_filed_sets(sets), "filed-sets")
+    groups = written(filed.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1"), "filed-groups")
+    total = groups.agg(F.sum("rows")).first()[0] or 0
+    parts = F.ceil(F.col("rows") / group_rows)
+    block = F.pmod(F.xxhash64("node"), F.col("parts"))
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda i: F.struct(
+        (F.least(i, F.col("block")) * F.col("parts") + F.greatest(i, F.col("block"))).alias("cell"), (i != F.col("block")).alias("across")
+    ))
+    dealt = filed.join(groups, "key").withColumn("parts", parts).withColumn("block", block).withColumn("c", F.explode(cells))
+    shard = F.pmod(F.xxhash64("key", "c.cell"), F.lit(total // SHARD_ROWS + 1))
+    return dealt.select(shard.alias("shard"), "key", "c.cell", "c.across", "block", "node", "n", "after", "own", "sketch").groupBy(
+        "shard"
+    ).applyInPandas(_candidates, "a long, b long").distinct()
 
 
 def jaccard(sa: Column, sb: Column) -> Column:
@@ -107,10 +182,14 @@ def verified_pairs(cands: DataFrame, sets: DataFrame) -> DataFrame:
 
 def near_pairs_of_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Representatives, answer-to-representative map, and verified pairs of distinct sets."""
-    sets = written(sets, "answer-sets")
-    members = set_representatives(sets)
-    distinct_sets = sets.groupBy("s").agg(F.min("node").alias("node"))
-    pairs = written(verified_pairs(candidate_pairs(rare_words(distinct_sets)), distinct_sets), "similar-sets")
+    # Words have no spaces, so joined texts are equal if the sets are.
+    sets = written(sets.withColumn("digest", F.sha2(F.concat_ws(" ", "s"), 256)), "answer-sets")
+    distinct_sets = written(sets.groupBy("digest").agg(F.min("node").alias("node"), F.any_value("s").alias("s")), "distinct-sets")
+    reps = distinct_sets.select("digest", F.col("node").alias("rep"))
+    members = written(sets.select("node", "digest").join(reps, "digest").select("node", "rep"), "set-members")
+    # Written first: few candidates are then sent to the sets, which stay where they are.
+    candidates = written(candidate_pairs(distinct_sets), "candidate-sets")
+    pairs = written(verified_pairs(candidates, distinct_sets), "similar-sets")
     return distinct_sets, members, pairs
 
 
