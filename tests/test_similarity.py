@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from vocabgap.operators.graph import cooccurrence_edges, weighted_pagerank
-from vocabgap.operators.similarity import answer_pairs, answer_sets, connected_components
+from vocabgap.operators.similarity import answer_pairs, answer_sets, candidate_pairs, connected_components
 from vocabgap.operators.tokens import answers
 from vocabgap.sources.stopwords import Stopwords
 
@@ -102,3 +102,16 @@ def test_weighted_pagerank_matches_power_iteration(spark):
         s = 0.15 / n + 0.85 * ((s / np.where(out == 0, 1, out)) @ w + s[out == 0].sum() / n)
     assert abs(sum(got.values()) - 1) < 1e-9
     assert all(abs(got[v] - s[idx[v]]) < 1e-8 for v in vocab)
+
+
+def test_sets_that_only_share_common_words_are_no_candidates(spark):
+    """Made-up sets from few words, so that every word is in many of them: only similar ones are to be joined."""
+    rng = np.random.default_rng(5)
+    rows = [(i, sorted({f"w{w}" for w in rng.integers(0, 300, 12 + i % 30)})) for i in range(3_000)]
+    rows += [(3_000 + i, sorted({*s, "extra"})) for i, s in rows[:50]]
+    sets = spark.createDataFrame(rows, "node long, s array<string>").cache()
+    words = [set(s) for _, s in rows]
+    similar = {(a, b) for a in range(len(rows)) for b in range(a + 1, len(rows)) if 5 * len(words[a] & words[b]) >= 4 * len(words[a] | words[b])}
+    for group_rows in (20_000, 50):
+        found = {(r.a, r.b) for r in candidate_pairs(sets, group_rows).collect()}
+        assert similar <= found and len(found) < 2 * len(similar)
