@@ -4,13 +4,14 @@ import itertools
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from vocabgap.llm import (
-    divergence, edits, html_text, mixing, near_dup, packing, quality, sharding, simhash, suffix_dedup, suffixes, text_stats, url_filter,
+    divergence, edits, html_text, jobs, mixing, near_dup, packing, quality, sharding, simhash, suffix_dedup, suffixes, text_stats, url_filter,
 )
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -108,6 +109,24 @@ def test_resharding_balances_bytes_and_rewrites_only_changed_shards(spark, scrat
     assert sharding.reshard(nothing.withColumn("old", F.lit(0)), "old", 4).count() == 0
 
 
+def test_balanced_shards_lists_documents_as_written(spark, scratch, monkeypatch):
+    rows = [(i, None if i == 7 else f"text {i} é" * (i % 9), "abc"[i % 3]) for i in range(400)]
+    rows += [(500, "twice", "a"), (500, "twice", "a"), (500, "again", "b")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    paths = []
+    rewrite = sharding.rewrite_shards
+    monkeypatch.setattr(sharding, "rewrite_shards", lambda docs, placed, path, key: paths.append(path) or rewrite(docs, placed, path, key))
+    found = jobs.balanced_shards(spark, scratch).toPandas()
+    texts = [(i, (text or "").encode()) for i, text, _ in rows]
+    assert sorted(zip(found["doc_id"], found["size"], found["text_crc32"])) == sorted((i, len(t) + 1, zlib.crc32(t)) for i, t in texts)
+    assert all(sorted(g) == list(range(len(g))) for _, g in found.groupby("shard").slot)
+    stored = spark.read.parquet(*paths).toPandas()
+    crc = stored["text"].map(lambda text: zlib.crc32((text or "").encode()))
+    in_changed = found[found["shard"].isin(stored["shard"])]
+    assert len(stored) and sorted(zip(stored["shard"], crc)) == sorted(zip(in_changed["shard"], in_changed["text_crc32"]))
+    assert (found["shard"] != found["old_shard"]).sum() <= len(stored)
+
+
 def test_url_rules(spark):
     rules = [("allow", "org/"), ("block", "a.org/es/"), ("allow", "a.org/es/ok"), ("block", "com/1")]
     urls = [None, "", "a.org/es/", "http://A.org/es/x", "http://b.a.org/es/ok?q", "http://xa.org/es/", "http://a.org", "http://a.org?x/es/",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vocabgap.llm import divergence, edits, html_text, language, mixing, near_dup, packing, quality, sharding, simhash, suffix_dedup, url_filter
 from vocabgap.llm.common import corpus_table
 from vocabgap.operators.staging import written
+from vocabgap.session import work_path
 
 # Which sites to use: a domain with a path prefix; the longest fitting rule decides.
 SITE_RULES = [
@@ -48,11 +49,24 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Spreads documents stored by source, and so unevenly, over 16 shards of equal bytes."""
+    """Spreads documents stored by source, and so unevenly, over 16 shards of equal bytes.
+
+    Shards that change are written anew; their documents are listed as they stand in the new files.
+    """
+    # Ids may repeat; a row's place in its file does not.
+    row = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     docs = corpus_table(spark, tables_dir, "documents").select(
-        "doc_id", "text", F.pmod(F.xxhash64("source"), F.lit(16)).cast("int").alias("stored_in")
+        row.alias("row_id"), "doc_id", "text", F.pmod(F.xxhash64("source"), F.lit(16)).cast("int").alias("stored_in")
     )
-    return sharding.reshard(docs, "stored_in", 16).select(
+    placed = written(sharding.reshard(docs, "stored_in", 16, keep=("row_id",)), "shard-places")
+    path = work_path(spark, "shards")
+    changed = sharding.rewrite_shards(docs.select("row_id", "text"), placed, path, key="row_id")
+    stored = spark.read.schema(docs.select("row_id", "text", F.lit(0).alias("shard")).schema).parquet(path)
+    text = F.coalesce("text", F.lit(""))
+    rewritten = stored.select(
+        "row_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"), "shard"
+    ).join(placed.select("row_id", "doc_id", "slot", "old_shard"), "row_id")
+    return placed.where(~F.col("shard").isin(changed)).unionByName(rewritten).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "old_shard",
     )
