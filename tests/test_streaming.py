@@ -9,7 +9,7 @@ import pytest
 
 from vocabgap.sources.stopwords import Stopwords
 from vocabgap.sources.tables import SCHEMAS
-from vocabgap.streaming.event_time import run_event_time_counts
+from vocabgap.streaming.event_time import run_event_time_counts, windowed_counts
 from vocabgap.streaming.load import ID_STRIDE, StreamingLoad
 
 
@@ -180,3 +180,11 @@ def test_event_times_outside_the_calendar_are_missing(spark):
     values = [0, 1_700_000_000, 1_700_000_000_000, 1_700_000_000_000_000_000, -(1 << 62), (1 << 63) - 1, None]
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, ts long").select("i", F.year(event_time(F.col("ts"))).alias("year"))
     assert [r["year"] for r in sorted(rows.collect())] == [1970, 2023, 2023, None, None, None, None]
+
+
+def test_records_are_dealt_to_all_tasks_before_they_are_parsed(spark):
+    items = spark.range(3).selectExpr("id AS batch_id", "id AS pos", "string(id) AS record")
+    batches = spark.range(3).selectExpr("id AS batch_id", "string(id) AS file_path")
+    plan = windowed_counts(items, batches, Stopwords.of(spark, []))
+    after, dealt, before = plan._jdf.queryExecution().optimizedPlan().toString().partition("RepartitionByExpression")
+    assert dealt and "parseJson" in after and "parseJson" not in before
