@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from vocabgap.operators import similarity
 from vocabgap.operators.graph import cooccurrence_edges, weighted_pagerank
 from vocabgap.operators.similarity import answer_pairs, answer_sets, candidate_pairs, connected_components
 from vocabgap.operators.tokens import answers
@@ -115,3 +116,15 @@ def test_sets_that_only_share_common_words_are_no_candidates(spark):
     for group_rows in (20_000, 50):
         found = {(r.a, r.b) for r in candidate_pairs(sets, group_rows).collect()}
         assert similar <= found and len(found) < 2 * len(similar)
+
+
+def test_words_are_exchanged_as_numbers_that_may_collide(spark, monkeypatch):
+    """Made-up sets that differ in one word; with one bit of hash, most words share their number with others."""
+    monkeypatch.setattr(similarity, "HASH_BITS", 1)
+    rng = np.random.default_rng(7)
+    rows = [(2 * i, sorted({f"w{w}" for w in rng.integers(0, 5_000, 20)})) for i in range(500)]
+    rows += [(node + 1, [*s, "x"]) for node, s in rows]
+    sets = spark.createDataFrame(rows, "node long, s array<string>")
+    assert similarity.rare_words(sets).schema["s"].dataType.simpleString() == "array<bigint>"
+    found = {(r.a, r.b) for r in answer_pairs(sets).collect()}
+    assert found == {(2 * i, 2 * i + 1) for i in range(500)}

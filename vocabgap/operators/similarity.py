@@ -40,6 +40,9 @@ MIN_WORDS = 5
 GROUP_ROWS = 20_000
 SHARD_ROWS = 100_000
 
+# Bits that tell apart words with the same number of uses.
+HASH_BITS = 24
+
 
 def node_of(id_col: Column, corpus_col: Column) -> Column:
     """Node number of an answer: ``2 * id``, plus one for the llm answer."""
@@ -70,14 +73,17 @@ def rare_words(sets: DataFrame) -> DataFrame:
     """``node, n, s, rare``: each set with its rarest words, of which a similar set must share one.
 
     ``n`` is the set's size and ``s`` its words. ``rare`` has each ``word`` and how many of the set's words come ``after`` it.
+    Words are numbers here, which take a fraction of the room when they are exchanged: a word's uses, then bits of its hash.
+    Words with the same number count as one word used twice, which adds candidates but loses none.
     """
-    in_sets = sets.select("node", F.explode("s").alias("word"))
-    uses = written(in_sets.groupBy("word").agg(F.count("*").alias("uses")), "set-word-uses")
-    ordered = in_sets.join(uses, "word").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("uses", "word"))).alias("s"))
+    in_sets = sets.select("node", F.explode(F.transform("s", lambda w: F.xxhash64(w))).alias("hash"))
+    uses = written(in_sets.groupBy("hash").agg(F.count("*").alias("uses")), "set-word-uses")
+    number = F.shiftleft("uses", HASH_BITS) + F.col("hash").bitwiseAND(F.lit((1 << HASH_BITS) - 1))
+    ordered = in_sets.join(uses, "hash").groupBy("node").agg(F.sort_array(F.collect_list(number)).alias("s"))
     n = F.size("s")
     first = F.slice("s", F.lit(1), F.floor(n * (OF - ALIKE) / OF).cast("int") + 1)
-    rare = F.transform(first, lambda w, at: F.struct(w["word"].alias("word"), (n - at - 1).alias("after")))
-    return ordered.select("node", n.alias("n"), F.col("s.word").alias("s"), rare.alias("rare"))
+    rare = F.transform(first, lambda w, at: F.struct(w.alias("word"), (n - at - 1).alias("after")))
+    return ordered.select("node", n.alias("n"), "s", rare.alias("rare"))
 
 
 def parity_sketch(hashes: pd.Series, bits: pd.Series) -> pd.Series:
@@ -140,7 +146,8 @@ def _candidates(filed: pd.DataFrame) -> pd.DataFrame:
             i, j = i + first, j + first
             # The first word that two sets share leaves room for at most the words after it.
             enough = (np.minimum(after[i], after[j]) + 1) * (ALIKE + OF) >= (n[i] + n[j]) * ALIKE
-            chosen = (i < j) & enough & (own[i] | own[j]) & ((block[i] != block[j]) | (not across))
+            # A set is filed twice under a key if two of its words share their number.
+            chosen = (i < j) & (node[i] != node[j]) & enough & (own[i] | own[j]) & ((block[i] != block[j]) | (not across))
             found.append(np.sort(np.column_stack((node[i[chosen]], node[j[chosen]])), axis=1))
     return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
@@ -182,9 +189,11 @@ def verified_pairs(cands: DataFrame, sets: DataFrame) -> DataFrame:
 
 def near_pairs_of_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Representatives, answer-to-representative map, and verified pairs of distinct sets."""
-    # Words have no spaces, so joined texts are equal if the sets are.
-    sets = written(sets.withColumn("digest", F.sha2(F.concat_ws(" ", "s"), 256)), "answer-sets")
-    distinct_sets = written(sets.groupBy("digest").agg(F.min("node").alias("node"), F.any_value("s").alias("s")), "distinct-sets")
+    # Words have no spaces, so joined texts are equal if the sets are. They are also smaller than arrays when exchanged.
+    joined = F.concat_ws(" ", "s")
+    sets = written(sets.withColumn("digest", F.unhex(F.sha2(joined, 256))), "answer-sets")
+    distinct_sets = sets.groupBy("digest").agg(F.min("node").alias("node"), F.any_value(joined).alias("text"))
+    distinct_sets = written(distinct_sets.select("digest", "node", F.array_remove(F.split("text", " "), "").alias("s")), "distinct-sets")
     reps = distinct_sets.select("digest", F.col("node").alias("rep"))
     members = written(sets.select("node", "digest").join(reps, "digest").select("node", "rep"), "set-members")
     # Written first: few candidates are then sent to the sets, which stay where they are.
