@@ -179,6 +179,19 @@ def test_quality_classifier_on_held_out_documents(spark):
     assert len(found) == 402 and (held_out.kept == (held_out.index % 4 != 0)).mean() > 0.95
 
 
+def test_only_telling_features_are_fetched_for_fitting(spark, monkeypatch):
+    """Made-up texts of which only one word goes with the label."""
+    docs = spark.createDataFrame([(i, f"common {'insult' if i % 4 == 0 else 'word'} only{i}") for i in range(200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, bad int")
+    fetched = []
+    monkeypatch.setattr(quality, "fit", lambda rows, unfit: fetched.extend(zip(rows, unfit)))
+    quality.train(docs, labels, F.col("bad") == 1)
+    number = lambda word: zlib.crc32(word.encode()) % quality.FEATURES
+    assert len(fetched) == 200
+    for found, bad in fetched:
+        assert number("insult" if bad else "word") in found and number("common") not in found and len(found) < 4
+
+
 def test_sparse_sites_shrink_towards_the_corpus(spark):
     scores = [("big", "a", 0.9)] * 200 + [("fair", "a", 0.1)] * 200 + [("tiny", "a", 0.9)]
     rates = {r["site"]: r["rate"] for r in quality.shrunken_rates(spark.createDataFrame(scores, "site string, part string, p_text double"), ["site", "part"]).collect()}

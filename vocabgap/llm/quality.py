@@ -51,21 +51,28 @@ def features(text: str | None) -> np.ndarray:
     return np.unique(np.fromiter(found, dtype=np.int64, count=len(found)) % FEATURES)
 
 
-def fit(texts: list[str | None], unfit: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression over ``features``, the last one the intercept.
+def telling_features(sample: DataFrame) -> DataFrame:
+    """``_id``, ``_unfit`` and ``found`` of a labelled sample, with only those features that go with the label beyond chance.
 
-    Only features that go with the label beyond chance get a weight: most words say
-    nothing about fitness, and together they would drown the few that do.
+    Most words say nothing about fitness, and together they would drown the few that do.
     """
-    rows = [features(t) for t in texts]
-    columns = np.concatenate([*rows, np.zeros(0, np.int64)])
+    total = sample.agg(F.count("*").alias("n"), F.avg("_unfit").alias("share")).first()
+    share = F.lit(total["share"] or 0.0)
+    counts = sample.select("_unfit", F.explode("found").alias("feature")).groupBy("feature").agg(
+        F.count("*").alias("seen"), F.sum("_unfit").alias("seen_unfit")
+    )
+    seen, excess = F.col("seen"), F.col("seen_unfit") - F.col("seen") * share
+    spread = seen * share * (1 - share) * (1 - seen / max(1, total["n"]))
+    telling = counts.where((seen >= 3) & (excess * excess > LEAST_ASSOCIATION * F.greatest(spread, F.lit(1e-9))))
+    # At most FEATURES numbers.
+    known = F.broadcast(telling.agg(F.collect_list("feature").alias("known")))
+    return sample.crossJoin(known).select("_id", "_unfit", F.array_intersect("found", "known").alias("found"))
+
+
+def fit(rows: list[np.ndarray], unfit: np.ndarray) -> np.ndarray:
+    """Weights of a logistic regression over the feature numbers in ``rows``, the last one the intercept."""
+    columns = np.concatenate([np.zeros(0, np.int64), *rows])
     owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    seen = np.bincount(columns, minlength=FEATURES)
-    seen_unfit = np.bincount(columns, unfit[owner], minlength=FEATURES)
-    share = unfit.mean() if len(unfit) else 0.0
-    spread = seen * share * (1 - share) * (1 - seen / max(1, len(rows)))
-    known = (seen >= 3) & ((seen_unfit - seen * share) ** 2 > LEAST_ASSOCIATION * np.maximum(spread, 1e-9))
-    columns, owner = columns[known[columns]], owner[known[columns]]
     weights = np.zeros(FEATURES + 1)
     slope, spread = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, STEPS + 1):
@@ -82,15 +89,26 @@ def fit(texts: list[str | None], unfit: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, labels: DataFrame, unfit: Column) -> np.ndarray:
     """Fits the classifier on at most ``TRAINING_DOCUMENTS`` labelled documents; ``unfit`` is a condition on ``labels``.
 
-    Labels without a value are left out. Without labels every document gets even odds.
+    Labels without a value are left out. Without labels every document gets even odds. Texts stay in the
+    tasks that read them; only the numbers of their telling features are fetched.
     """
     chosen = (
         labels.select(F.col("doc_id").alias("_id"), unfit.cast("int").alias("_unfit")).dropna()
         .orderBy(shuffled_key("_id", seed=5), "_id").limit(TRAINING_DOCUMENTS)
     )
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("_id", "text", "_unfit").toPandas()
-    sample = sample.sort_values("_id", kind="stable")
-    return fit(sample["text"].tolist(), sample["_unfit"].to_numpy(dtype=float))
+
+    @F.pandas_udf("array<int>")
+    def numbers(texts: pd.Series) -> pd.Series:
+        return pd.Series([features(t) for t in texts], dtype=object)
+
+    @F.pandas_udf("binary")
+    def packed(found: pd.Series) -> pd.Series:
+        return pd.Series([np.asarray(f, np.int32).tobytes() for f in found], dtype=object)
+
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
+    telling = telling_features(written(labelled.select("_id", "_unfit", numbers("text").alias("found")), "training-features"))
+    sample = telling.withColumn("found", packed("found")).toPandas().sort_values("_id", kind="stable")
+    return fit([np.frombuffer(f, np.int32) for f in sample["found"]], sample["_unfit"].to_numpy(dtype=float))
 
 
 def score(docs: DataFrame, weights: np.ndarray, keep: list[str]) -> DataFrame:
