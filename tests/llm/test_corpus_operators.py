@@ -7,12 +7,14 @@ import re
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from vocabgap.llm import (
     divergence, edits, html_text, jobs, mixing, near_dup, packing, quality, sharding, simhash, suffix_dedup, suffixes, text_stats, url_filter,
 )
+from vocabgap.operators import staging
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, size long, node string"
@@ -80,6 +82,18 @@ def test_word_by_word_ids_equal_those_of_the_whole_text():
         assert np.frombuffer(ids, "<u4").tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 2], ascii(text)
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def count(batches):
+        for frame in batches:
+            yield pd.DataFrame({"bytes": [frame["text"].str.len().sum()]})
+
+    texts = spark.range(3000, numPartitions=1).select(F.repeat(F.lit("made up "), 1000).alias("text"))
+    before = spark.conf.get(staging.BATCH_SETTING)
+    sizes = [r["bytes"] for r in staging.written(texts.mapInPandas(count, "bytes long"), "sizes").collect()]
+    assert sum(sizes) == 3000 * 8000 and max(sizes) <= 1.1 * staging.BATCH_BYTES
+    assert spark.conf.get(staging.BATCH_SETTING) == before
+
+
 def test_transfers_move_the_fewest_bytes():
     for sizes, capacities in [([10, 0, 5], [5, 5, 5]), ([7, 7], [5, 5, 4]), ([3, 3, 3], [9]), ([0, 0], [0, 0])]:
         flow = sharding.cheapest_transfers(sizes, capacities)

@@ -141,10 +141,10 @@ def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages of 100 bytes or more that occur earlier in the corpus."""
     docs = suffix_dedup.without_repeats(corpus_table(spark, tables_dir, "documents").select("doc_id", "text"))
     removed = F.reduce(F.zip_with("starts", "ends", lambda a, b: b - a), F.lit(0).cast("long"), lambda total, n: total + n)
-    return docs.select(
+    return written(docs.select(
         "doc_id", (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
         F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
-    )
+    ), "unrepeated-documents")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

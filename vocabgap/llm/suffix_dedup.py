@@ -205,13 +205,13 @@ def repeated_spans(docs: DataFrame, shard_runs: int = SHARD_RUNS) -> DataFrame:
     spans = whole.unionByName(compared.where("a is null").select("doc_id", "first", "last")).unionByName(across)
 
     @F.pandas_udf("starts array<long>, ends array<long>")
-    def union(found: pd.Series) -> pd.DataFrame:
-        both = [merged(np.array([s["first"] for s in spans]), np.array([s["last"] for s in spans]) + PASSAGE_BYTES) for spans in found]
+    def union(firsts: pd.Series, lasts: pd.Series) -> pd.DataFrame:
+        both = [merged(first, last + PASSAGE_BYTES) for first, last in zip(firsts, lasts)]
         return pd.DataFrame({"starts": [b[0] for b in both], "ends": [b[1] for b in both]})
 
     gathered = spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("found"))
     return written(
-        gathered.select(F.col("doc_id").alias("_doc"), union("found").alias("_u")).select("_doc", F.col("_u.starts").alias("_starts"), F.col("_u.ends").alias("_ends")),
+        gathered.select(F.col("doc_id").alias("_doc"), union("found.first", "found.last").alias("_u")).select("_doc", F.col("_u.starts").alias("_starts"), F.col("_u.ends").alias("_ends")),
         "repeated-spans",
     )
 
