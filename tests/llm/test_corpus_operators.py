@@ -82,6 +82,13 @@ def test_word_by_word_ids_equal_those_of_the_whole_text():
         assert np.frombuffer(ids, "<u4").tolist() == [*encoder.tokenizer.encode(text, add_special_tokens=False).ids, 2], ascii(text)
 
 
+def test_words_are_remembered_by_one_task_only():
+    first = packing.WordTokenizer(tokenizer())
+    assert len(list(first.encode(["some made up words"]))) == 1 and first.ids
+    later = packing.WordTokenizer(tokenizer())
+    assert later.tokenizer is first.tokenizer and not later.ids
+
+
 def test_long_texts_reach_python_in_small_batches(spark):
     def count(batches):
         for frame in batches:

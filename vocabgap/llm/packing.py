@@ -28,7 +28,7 @@ SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 32
 END_OF_DOCUMENT = 2
 
-# Words that a Python worker remembers in each of two generations (about 200 bytes a word).
+# Words that a task remembers in each of two generations (about 200 bytes a word).
 REMEMBERED_WORDS = 500_000
 
 # Python counts these separators as white space; tokenizers read them as characters of the text.
@@ -78,27 +78,32 @@ class WordIds(dict):
     def _encode(self, word: str) -> bytes:
         letters = word.rstrip(string.punctuation)
         if LATIN_WORD.fullmatch(letters):
-            if len(letters) < len(word):
-                return self[letters] + self[word[len(letters) :]]
-            if not word.islower():
-                return self[word.lower()]
+            small = letters.lower()
+            if small != word:
+                return self[small] + self[word[len(letters) :]] if len(letters) < len(word) else self[small]
             spelt = word if word.isascii() else word.translate(self.spelling)
             return _packed([token.id for token in self.model.tokenize(spelt)])
         return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
 
+@lru_cache(maxsize=1)
+def loaded_tokenizer(path: str):
+    """The tokenizer in the file ``path``, loaded once in each Python worker."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 class WordTokenizer:
     """Token ids of texts, as little-endian 4-byte integers, for a tokenizer that drops white space and letter case.
 
     Such a tokenizer never joins characters across white space, so each distinct
-    word is encoded once and remembered.
+    word is encoded once and remembered, for as long as this object lives.
     """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = loaded_tokenizer(path)
         self.ids = WordIds(self.tokenizer)
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
@@ -108,12 +113,6 @@ class WordTokenizer:
             yield b"".join(map(self.ids.__getitem__, spaced_words(text or ""))) + end
 
 
-@lru_cache(maxsize=1)
-def word_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of this Python worker, which keeps the words it has learned from one task to the next."""
-    return WordTokenizer(path)
-
-
 class OpenSequences:
     """The bounded set of sequences that a partition is filling."""
 
@@ -156,7 +155,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, length: int, limit: int) -
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, sequences = word_tokenizer(tokenizer), OpenSequences(length, limit)
+        # Words are forgotten with the task: workers live on, and other steps need their memory.
+        encoder, sequences = WordTokenizer(tokenizer), OpenSequences(length, limit)
         partition = TaskContext.get().partitionId()
         held: dict[int, list[tuple]] = {}
         names = ["doc_id", "start", "length", "doc_tokens", "ids", "partition", "number", "offset", "is_open"]
